@@ -57,3 +57,24 @@ def clean_account_number(col, prefix: bool = False):
 def clean_object_number(col, prefix: bool = False):
     """Digit key of a permit number as stored with a building object."""
     return F.regexp_replace(col, OBJECT_PREFIX_PATTERN if prefix else OBJECT_PATTERN, "")
+
+
+# ---- the same rules for DuckDB (RE2) in reference SQL ----------------------
+# RE2 has no Unicode \b.  Single-character deletions all reduce to "delete a
+# non-digit", so a rule keeps exactly the decimal digits outside its
+# multi-character spans; a "\b" before a note mark is written as a preceding
+# word character taken into the match (and put back when it is a digit).
+_RE2_WORD_TAIL = r'(?:\(.*\)|\(.{5,}|[:;,№].{5,}|".{7,})'
+_RE2_TAILS = r"\(.*\)|/\p{Nd}{1,3}\z|\P{Nd}"
+ACCOUNT_PATTERN_RE2 = _RE2_TAILS
+OBJECT_PATTERN_RE2 = rf"(\p{{Nd}}){_RE2_WORD_TAIL}|[\pL\pN_]{_RE2_WORD_TAIL}|" + _RE2_TAILS
+_RE2_PREFIX = rf'\A.{{2,5}}[{LETTERS}:;"]'
+ACCOUNT_PREFIX_PATTERN_RE2 = _RE2_PREFIX + "|" + ACCOUNT_PATTERN_RE2
+OBJECT_PREFIX_PATTERN_RE2 = _RE2_PREFIX + "|" + OBJECT_PATTERN_RE2
+
+
+def sql_clean(expr: str, pattern_re2: str) -> str:
+    """DuckDB expression applying one cleaning rule to the SQL expression ``expr``."""
+    object_rule = pattern_re2 in (OBJECT_PATTERN_RE2, OBJECT_PREFIX_PATTERN_RE2)
+    rewrite = r"'\1'" if object_rule else "''"
+    return f"regexp_replace({expr}, '{pattern_re2}', {rewrite}, 'g')"

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from escrowcast.operators.aggregates import argmax_row
 from escrowcast.sources.store import result_table
-from escrowcast.sources.tables import drop_header_rows, read_table, unicode_trim
+from escrowcast.sources.tables import (SQL_ACCOUNTS_NO_HEADER, SQL_WHITE_SPACE, drop_header_rows, read_table,
+                                      sql_unicode_trim, unicode_trim)
+
+__all__ = ["drop_header_rows", "read_table"]
 
 ACCOUNT_COLUMNS = ["account_no", "permit_no", "planned_end", "contract_sum", "opened",
                    "address", "building_no", "loaded_at"]
@@ -101,3 +104,34 @@ def account_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_accounts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return opened_per_month(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+
+
+_T = sql_unicode_trim
+
+ACCOUNT_REPORT_INGEST_SQL = f"""
+SELECT {_T('account_no')} AS account_no,
+       nullif({_T('permit_no')}, '') AS permit_no,
+       planned_end, contract_sum, opened,
+       regexp_replace({_T('address')}, '{SQL_WHITE_SPACE}+', ' ', 'g') AS address,
+       building_no, loaded_at,
+       coalesce(regexp_matches({_T('account_no')}, '^[0-9]{{20}}$') AND contract_sum IS NOT NULL
+                AND opened IS NOT NULL, false) AS valid
+FROM {SQL_ACCOUNTS_NO_HEADER}
+"""
+
+LATEST_ACCOUNTS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_no ORDER BY loaded_at DESC NULLS LAST,
+         contract_sum DESC NULLS LAST, permit_no DESC NULLS LAST, planned_end DESC NULLS LAST,
+         opened DESC NULLS LAST, address DESC NULLS LAST, building_no DESC NULLS LAST) AS rn
+  FROM {SQL_ACCOUNTS_NO_HEADER}) WHERE rn = 1
+"""
+
+ACCOUNT_LATEST_SNAPSHOT_SQL = f"""
+WITH l AS ({LATEST_ACCOUNTS_SQL}),
+v AS (SELECT account_no, count(DISTINCT loaded_at) AS n_versions FROM {SQL_ACCOUNTS_NO_HEADER} GROUP BY account_no)
+SELECT l.*, v.n_versions FROM l JOIN v USING (account_no)
+"""

@@ -119,3 +119,88 @@ def compose_backtest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compose_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_metrics(compose_backtest_balance(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+
+_CLIP = "CASE WHEN pred_share IS NOT NULL THEN greatest(0.0, least(1.0, pred_share)) END"
+
+_SHARE_TEST_SQL = f"""
+t AS (SELECT r.step, r.objectid, r.report_date, p.s_share AS fact, p.s_total, r.pred_share, {_CLIP} AS pred
+      FROM share_model_runs r JOIN sales_panel p USING (objectid, report_date)
+      WHERE NOT r.train_flg AND p.s_share IS NOT NULL)
+"""
+
+
+def _metrics_select(group: str) -> str:
+    return (f"SELECT {group} AS step, count(*) AS n, avg(abs(fact - pred)) AS mae, "
+            f"sqrt(avg((fact - pred) * (fact - pred))) AS rmse, "
+            f"avg(abs(fact - pred) / greatest(abs(fact), 1e-9)) AS mape, "
+            f"CASE WHEN sum((fact - mf) * (fact - mf)) <> 0 THEN 1 - sum((fact - pred) * (fact - pred)) / "
+            f"sum((fact - mf) * (fact - mf)) END AS r2")
+
+
+SHARE_BACKTEST_METRICS_SQL = f"""
+WITH {_SHARE_TEST_SQL},
+a AS (SELECT t.*, avg(fact) OVER (PARTITION BY step) AS mf FROM t),
+b AS (SELECT t.*, avg(fact) OVER () AS mf FROM t)
+{_metrics_select('step')} FROM a GROUP BY step
+UNION ALL
+{_metrics_select('CAST(NULL AS INTEGER)')} FROM b
+"""
+
+SHARE_PORTFOLIO_METRICS_SQL = f"""
+WITH {_SHARE_TEST_SQL},
+m AS (SELECT step, report_date, sum(s_total * fact) AS ft, sum(s_total * pred) AS pt FROM t GROUP BY ALL)
+SELECT step, count(*) AS n_months, round(avg(abs(ft - pt)), 4) AS mae,
+       round(avg(CASE WHEN ft <> 0 THEN abs(ft - pt) / ft END), 4) AS mape FROM m GROUP BY step
+UNION ALL
+SELECT NULL, count(*), round(avg(abs(ft - pt)), 4), round(avg(CASE WHEN ft <> 0 THEN abs(ft - pt) / ft END), 4) FROM m
+"""
+
+SHARE_SIGMOID_SCORE_SQL = f"""
+WITH {_SHARE_TEST_SQL}
+SELECT step, count(*) AS n, sum(1.0 * abs(fact - 1.0 / (1.0 + exp(-pred_share)))) / (count(*) * 1.0 + 1e-38) AS score
+FROM t GROUP BY step
+"""
+
+_ENRICH_CTES = f"""
+r AS (SELECT s.objectid, s.report_date, s.step, s.train_flg, s.pred_share, pr.pred_price
+      FROM share_model_runs s JOIN price_model_runs pr USING (objectid, report_date, step)),
+f AS (SELECT objectid, step, min(report_date) AS first_month FROM r GROUP BY ALL),
+e AS (SELECT r.objectid, r.report_date, r.step, r.train_flg, p.s_share AS fact_share,
+             CASE WHEN r.pred_share IS NOT NULL THEN greatest(0.0, least(1.0, r.pred_share)) END AS pred_share,
+             p.mean_price_per_metr AS fact_price, r.pred_price, p.s_total, p.escrow_volume,
+             coalesce(pv.s_share, 0) AS share_prev, coalesce(pv.escrow_volume, 0) AS balance_open
+      FROM r LEFT JOIN sales_panel p USING (objectid, report_date)
+      JOIN f USING (objectid, step)
+      LEFT JOIN sales_panel pv ON pv.objectid = r.objectid
+           AND pv.report_date = last_day(f.first_month - INTERVAL 1 MONTH))
+"""
+
+SHARE_BACKTEST_ENRICH_SQL = f"WITH {_ENRICH_CTES} SELECT * FROM e"
+
+_BALANCE_CTES = _ENRICH_CTES + """,
+t AS (SELECT *, row_number() OVER w AS rn, lag(fact_share) OVER w AS pf, lag(pred_share) OVER w AS pp FROM e
+      WHERE NOT train_flg WINDOW w AS (PARTITION BY objectid, step ORDER BY report_date)),
+d AS (SELECT *, coalesce((fact_share - CASE WHEN rn = 1 THEN share_prev ELSE pf END) * fact_price * s_total, 0) AS df,
+             coalesce((pred_share - CASE WHEN rn = 1 THEN share_prev ELSE pp END) * pred_price * s_total, 0) AS dp
+      FROM t),
+bal AS (SELECT objectid, report_date, step,
+               balance_open + sum(df) OVER w AS balance_fact, balance_open + sum(dp) OVER w AS balance_pred, escrow_volume
+        FROM d WINDOW w AS (PARTITION BY objectid, step ORDER BY report_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+COMPOSE_BACKTEST_BALANCE_SQL = f"WITH {_BALANCE_CTES} SELECT * FROM bal"
+
+COMPOSE_BACKTEST_METRICS_SQL = f"""
+WITH {_BALANCE_CTES},
+m AS (SELECT step, report_date, sum(escrow_volume) AS ft, sum(balance_fact) AS rt, sum(balance_pred) AS pt
+      FROM bal GROUP BY ALL)
+SELECT step, count(*) AS n_months, avg(abs(ft - pt)) / 1e9 AS mae_bn,
+       avg(CASE WHEN ft <> 0 THEN abs(ft - pt) / ft END) AS mape, avg(abs(ft - rt)) / 1e9 AS rebuild_mae_bn
+FROM m GROUP BY step
+UNION ALL
+SELECT NULL, count(*), avg(abs(ft - pt)) / 1e9, avg(CASE WHEN ft <> 0 THEN abs(ft - pt) / ft END), avg(abs(ft - rt)) / 1e9
+FROM m
+"""

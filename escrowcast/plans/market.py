@@ -158,3 +158,71 @@ def price_panel_update(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
 def listing_price_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quartiles_by_cell(read_table(spark, data_dir, "market_listings"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# The nearest listings are ranked over ALL pairs of a quarter here: the
+# definition the pruned join must equal.
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    sp = f"sin((radians({lat2}) - radians({lat1})) / 2)"
+    sl = f"sin((radians({lon2}) - radians({lon1})) / 2)"
+    a = f"{sp} * {sp} + cos(radians({lat1})) * cos(radians({lat2})) * ({sl} * {sl})"
+    return f"{2 * 6372795.0} * asin(sqrt(least(1.0, {a})))"
+
+
+LISTING_DEDUPE_SQL = """
+SELECT listing_id, creationdate, lat, lng, total_area_part, offer_price_sqm_amt, n_copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY creationdate NULLS FIRST,
+         offer_price_sqm_amt NULLS FIRST, total_area_part NULLS FIRST, lat NULLS FIRST, lng NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY listing_id) AS n_copies
+  FROM market_listings) WHERE rn = 1
+"""
+
+NEAREST_PRICE_CTES_SQL = f"""
+pq AS (SELECT objectid, CAST(year(report_date) AS INT) AS year, CAST(quarter(report_date) AS INT) AS quarter,
+              latitude, longitude FROM sales_panel),
+la AS (SELECT objectid, year, quarter, first(latitude ORDER BY n DESC, latitude) AS lat
+       FROM (SELECT objectid, year, quarter, latitude, count(*) AS n FROM pq WHERE latitude IS NOT NULL GROUP BY ALL)
+       GROUP BY ALL),
+lo AS (SELECT objectid, year, quarter, first(longitude ORDER BY n DESC, longitude) AS lng
+       FROM (SELECT objectid, year, quarter, longitude, count(*) AS n FROM pq WHERE longitude IS NOT NULL GROUP BY ALL)
+       GROUP BY ALL),
+oq AS (SELECT la.objectid, la.year, la.quarter, la.lat, lo.lng FROM la JOIN lo USING (objectid, year, quarter)),
+l AS (SELECT listing_id, CAST(year(creationdate) AS INT) AS year, CAST(quarter(creationdate) AS INT) AS quarter,
+             lat, lng, total_area_part, offer_price_sqm_amt
+      FROM (SELECT DISTINCT * FROM market_listings)
+      WHERE lat IS NOT NULL AND lng IS NOT NULL AND offer_price_sqm_amt IS NOT NULL),
+pr AS (SELECT o.objectid, o.year, o.quarter, l.listing_id, {_haversine_sql('o.lat', 'o.lng', 'l.lat', 'l.lng')} AS dist,
+              l.total_area_part, l.offer_price_sqm_amt
+       FROM oq o JOIN l ON o.year = l.year AND o.quarter = l.quarter),
+nl AS (SELECT * FROM (SELECT *, CAST(dense_rank() OVER (PARTITION BY objectid, year, quarter ORDER BY dist) AS INT)
+                             AS dist_rank FROM pr) WHERE dist_rank <= {DEFAULT_K}),
+st AS (SELECT objectid, year, quarter, quantile_cont(dist, 0.25) AS q1, quantile_cont(dist, 0.75) AS q3,
+              min(dist) AS m FROM nl GROUP BY ALL),
+sd AS (SELECT nl.objectid, nl.year, nl.quarter, stddev_samp(dist) FILTER (WHERE dist <= q3 + 1.5 * (q3 - q1)) AS s, any_value(m) AS m
+       FROM nl JOIN st USING (objectid, year, quarter) GROUP BY ALL),
+wt AS (SELECT nl.*, CASE WHEN s IS NULL THEN 1.0 WHEN s = 0 THEN CASE WHEN dist = m THEN 1.0 ELSE 0.0 END
+                         ELSE 1.0 / ((dist - m) / s + 1.0) END AS weight
+       FROM nl JOIN sd USING (objectid, year, quarter)),
+lp AS (SELECT objectid, year, quarter,
+              CASE WHEN sum(total_area_part * weight) <> 0
+                   THEN sum(total_area_part * weight * offer_price_sqm_amt) / sum(total_area_part * weight) END AS mean_price,
+              count(*) AS n_listings
+       FROM wt GROUP BY ALL),
+pp AS (SELECT objectid, report_date, year, quarter, s_share, mean_price_per_metr, escrow_volume, lp.mean_price
+       FROM (SELECT objectid, report_date, CAST(year(report_date) AS INT) AS year,
+                    CAST(quarter(report_date) AS INT) AS quarter, s_share, mean_price_per_metr, escrow_volume
+             FROM sales_panel) p
+       FULL OUTER JOIN lp USING (objectid, year, quarter))
+"""
+
+NEAREST_LISTINGS_SQL = f"""WITH {NEAREST_PRICE_CTES_SQL}
+SELECT objectid, year, quarter, listing_id, dist, dist_rank, total_area_part, offer_price_sqm_amt FROM nl"""
+
+LISTING_DISTANCE_WEIGHTS_SQL = f"""WITH {NEAREST_PRICE_CTES_SQL}
+SELECT objectid, year, quarter, listing_id, dist, weight FROM wt"""
+
+LOCAL_MARKET_PRICE_SQL = f"WITH {NEAREST_PRICE_CTES_SQL} SELECT * FROM lp"
+
+PRICE_PANEL_UPDATE_SQL = f"WITH {NEAREST_PRICE_CTES_SQL} SELECT * FROM pp"

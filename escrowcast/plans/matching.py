@@ -19,12 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from escrowcast.functions.permits import clean_account_number, clean_object_number
+from escrowcast.functions import permits as P
+from escrowcast.functions.permits import clean_account_number, clean_object_number, sql_clean
 from escrowcast.operators.grids import expand_to_months
-from escrowcast.plans.accounts import latest_accounts
-from escrowcast.plans.objects import load_object_permit_base, permit_key_totals
+from escrowcast.plans.accounts import LATEST_ACCOUNTS_SQL, latest_accounts
+from escrowcast.plans.objects import (OBJECT_PERMIT_BASE_SQL, PERMIT_AREA_TOTALS_SQL, load_object_permit_base,
+                                     permit_key_totals)
 from escrowcast.sources.store import result_table
-from escrowcast.sources.tables import drop_header_rows, read_table
+from escrowcast.sources.tables import SQL_ACCOUNTS_NO_HEADER, drop_header_rows, read_table
 
 # Pass number for (object key kind, account key kind).
 PASS_OF_KINDS = {("plain", "plain"): 1, ("prefix", "prefix"): 2, ("prefix", "plain"): 3, ("plain", "prefix"): 4}
@@ -190,3 +192,93 @@ def monthly_contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     base, accounts = _inputs(spark, data_dir)
     matched = resolve_matches(cascade_pairs(base, accounts), accounts)
     return monthly_totals(account_months(matched, permit_key_totals(base)))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# The passes are written out one after another here, as the definition the
+# single-join form above must equal.
+
+def _clean(expr: str, pattern: str) -> str:
+    return f"nullif({sql_clean(expr, pattern)}, '')"
+
+
+PERMIT_NUMBER_CLEAN_SQL = f"""
+SELECT 'object' AS side, raw, {sql_clean('raw', P.OBJECT_PATTERN_RE2)} AS number_clean
+FROM (SELECT DISTINCT number AS raw FROM build_permits WHERE number IS NOT NULL)
+UNION ALL
+SELECT 'account' AS side, raw, {sql_clean('raw', P.ACCOUNT_PATTERN_RE2)} AS number_clean
+FROM (SELECT DISTINCT permit_no AS raw FROM {SQL_ACCOUNTS_NO_HEADER} WHERE permit_no IS NOT NULL)
+"""
+
+_CASCADE_CTES = f"""
+base AS ({OBJECT_PERMIT_BASE_SQL}),
+acc AS ({LATEST_ACCOUNTS_SQL}),
+objs AS (SELECT DISTINCT objectid, {_clean('number', P.OBJECT_PATTERN_RE2)} AS k1,
+                {_clean('number', P.OBJECT_PREFIX_PATTERN_RE2)} AS k2 FROM base),
+accs AS (SELECT account_no, {_clean('permit_no', P.ACCOUNT_PATTERN_RE2)} AS k1,
+                {_clean('permit_no', P.ACCOUNT_PREFIX_PATTERN_RE2)} AS k2 FROM acc),
+p1 AS (SELECT a.account_no, o.objectid, 1 AS match_pass, o.k1 AS object_key, a.k1 AS account_key
+       FROM accs a JOIN objs o ON a.k1 = o.k1),
+p2 AS (SELECT a.account_no, o.objectid, 2 AS match_pass, o.k2 AS object_key, a.k2 AS account_key
+       FROM accs a JOIN objs o ON a.k2 = o.k2 WHERE a.account_no NOT IN (SELECT account_no FROM p1)),
+p3 AS (SELECT a.account_no, o.objectid, 3 AS match_pass, o.k2 AS object_key, a.k1 AS account_key
+       FROM accs a JOIN objs o ON a.k1 = o.k2
+       WHERE a.account_no NOT IN (SELECT account_no FROM p1 UNION ALL SELECT account_no FROM p2)),
+p4 AS (SELECT a.account_no, o.objectid, 4 AS match_pass, o.k1 AS object_key, a.k2 AS account_key
+       FROM accs a JOIN objs o ON a.k2 = o.k1
+       WHERE a.account_no NOT IN (SELECT account_no FROM p1 UNION ALL SELECT account_no FROM p2
+                                  UNION ALL SELECT account_no FROM p3)),
+pairs AS (SELECT DISTINCT * FROM (SELECT * FROM p1 UNION ALL SELECT * FROM p2 UNION ALL SELECT * FROM p3
+                                  UNION ALL SELECT * FROM p4)),
+cnt AS (SELECT object_key, objectid, count(*) AS n FROM pairs GROUP BY object_key, objectid),
+best AS (SELECT account_no, first(objectid ORDER BY n DESC, objectid) AS objectid,
+                first(object_key ORDER BY n DESC, objectid) AS number_clean,
+                first(match_pass ORDER BY n DESC, objectid) AS match_pass
+         FROM pairs JOIN cnt USING (object_key, objectid) GROUP BY account_no),
+matched AS (SELECT b.account_no, b.objectid, b.number_clean, b.match_pass, a.permit_no, a.contract_sum,
+                   a.opened, a.planned_end FROM best b JOIN acc a USING (account_no))
+"""
+
+CASCADE_MATCH_PAIRS_SQL = f"WITH {_CASCADE_CTES} SELECT account_no, objectid, match_pass, object_key, account_key FROM pairs"
+
+PERMIT_ACCOUNT_MATCH_SQL = f"WITH {_CASCADE_CTES} SELECT * FROM matched"
+
+UNMATCHED_ACCOUNTS_REPORT_SQL = f"""
+WITH {_CASCADE_CTES}
+SELECT permit_no, {sql_clean('permit_no', P.ACCOUNT_PATTERN_RE2)} AS account_key, count(*) AS n_accounts,
+       sum(contract_sum) AS total_sum
+FROM acc WHERE account_no NOT IN (SELECT account_no FROM matched) GROUP BY permit_no
+"""
+
+MATCH_COVERAGE_COUNTS_SQL = f"""
+WITH {_CASCADE_CTES},
+outcomes AS (SELECT * FROM (VALUES ('pass_1'), ('pass_2'), ('pass_3'), ('pass_4'), ('unmatched')) t(outcome)),
+t AS (SELECT coalesce('pass_' || CAST(m.match_pass AS VARCHAR), 'unmatched') AS outcome, a.account_no, m.objectid,
+             a.contract_sum FROM acc a LEFT JOIN matched m USING (account_no)),
+g AS (SELECT outcome, count(*) AS n_accounts, count(DISTINCT objectid) AS n_objects, sum(contract_sum) AS total_sum
+      FROM t GROUP BY outcome)
+SELECT o.outcome, coalesce(n_accounts, 0) AS n_accounts, coalesce(n_objects, 0) AS n_objects, total_sum,
+       coalesce(n_accounts, 0) / (SELECT count(*) FROM acc) AS share_accounts
+FROM outcomes o LEFT JOIN g USING (outcome)
+"""
+
+ACCOUNT_MONTHLY_PANEL_SQL = f"""
+WITH {_CASCADE_CTES},
+kt AS ({PERMIT_AREA_TOTALS_SQL}),
+d AS (SELECT m.account_no, m.objectid, m.contract_sum, m.opened, kt.issuedate AS start_date,
+             coalesce(kt.plan_date, m.planned_end) AS end_date
+      FROM matched m LEFT JOIN kt USING (number_clean))
+SELECT account_no, objectid,
+       unnest(CASE WHEN start_date IS NULL OR end_date IS NULL THEN [NULL::DATE]
+              ELSE list_transform(generate_series(date_trunc('month', start_date)::TIMESTAMP,
+                                                  date_trunc('month', end_date)::TIMESTAMP, INTERVAL 1 MONTH),
+                                  lambda x: last_day(x)::DATE) END) AS report_date,
+       contract_sum, opened, start_date, end_date
+FROM d
+"""
+
+MONTHLY_CONTRACT_TOTALS_SQL = f"""
+SELECT report_date, sum(abs(contract_sum)) AS abs_sum, count(DISTINCT account_no) AS n_accounts,
+       count(DISTINCT objectid) AS n_objects
+FROM ({ACCOUNT_MONTHLY_PANEL_SQL}) WHERE report_date IS NOT NULL GROUP BY report_date
+"""

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from escrowcast.functions.permits import clean_object_number
+from escrowcast.functions.permits import OBJECT_PATTERN_RE2, clean_object_number, sql_clean
 from escrowcast.operators.aggregates import group_modes, mode_of
 from escrowcast.operators.checks import assert_unique
 from escrowcast.sources.store import result_table
-from escrowcast.sources.tables import read_table
+from escrowcast.sources.tables import SQL_WHITE_SPACE, read_table
 
 OBJECT_KEYS = ["objectid", "commissioning_plan_date"]
 
@@ -156,3 +156,78 @@ def permit_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permit_suffix_length_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return permit_suffix_profile(read_table(spark, data_dir, "build_permits"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+
+def _modes_sql(src: str, keys: list[str], cols: list[str], extra: str = "") -> str:
+    """One row per key of ``src`` with each column's mode (most rows, ties smallest)."""
+    k = ", ".join(keys)
+    ctes = [f"src AS {src}", f"g AS (SELECT {k}{extra} FROM src GROUP BY {k})"]
+    for i, c in enumerate(cols):
+        ctes.append(f"m{i} AS (SELECT {k}, first({c} ORDER BY n DESC, {c}) AS {c} FROM "
+                    f"(SELECT {k}, {c}, count(*) AS n FROM src WHERE {c} IS NOT NULL GROUP BY {k}, {c}) GROUP BY {k})")
+    joins = " ".join(f"LEFT JOIN m{i} USING ({k})" for i in range(len(cols)))
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM g {joins}"
+
+
+OBJECT_ATTRIBUTE_MODE_SQL = (
+    "SELECT objectid, commissioning_plan_date, " + ", ".join(OBJECT_ATTRIBUTES) + ", n_snapshots FROM ("
+    + _modes_sql("(SELECT * FROM build_objects WHERE commissioning_plan_date IS NOT NULL)",
+                 OBJECT_KEYS, OBJECT_ATTRIBUTES, ", count(*) AS n_snapshots") + ")")
+
+_PAIRS_SQL = ("(SELECT o.objectid, o.commissioning_plan_date, " + ", ".join(f"o.{c}" for c in BASE_ATTRIBUTES)
+              + ", p.number, p.issuedate, p.renewaldate, p.issuedby FROM (" + OBJECT_ATTRIBUTE_MODE_SQL
+              + ") o JOIN build_permits p ON o.objectid = p.objectid AND p.number IS NOT NULL"
+              " AND p.issuedate <= o.commissioning_plan_date)")
+
+OBJECT_PERMIT_BASE_SQL = (
+    "SELECT objectid, number, commissioning_plan_date, issuedate, renewaldate, issuedby, "
+    + ", ".join(BASE_ATTRIBUTES) + " FROM ("
+    + _modes_sql(_PAIRS_SQL, ["objectid", "number"], ["issuedby", *BASE_ATTRIBUTES],
+                 ", max(commissioning_plan_date) AS commissioning_plan_date, min(issuedate) AS issuedate,"
+                 " max(renewaldate) AS renewaldate") + ")")
+
+KEYED_BASE_SQL = (f"(SELECT * FROM (SELECT *, {sql_clean('number', OBJECT_PATTERN_RE2)} AS number_clean "
+                  f"FROM ({OBJECT_PERMIT_BASE_SQL})) WHERE number_clean <> '')")
+
+PERMIT_CONFLICT_REPORT_SQL = f"""
+WITH b AS {KEYED_BASE_SQL},
+oa AS (SELECT number_clean, objectid,
+              first(living_area ORDER BY n DESC, living_area) FILTER (WHERE living_area IS NOT NULL) AS area
+       FROM (SELECT number_clean, objectid, living_area, count(*) OVER (PARTITION BY number_clean, objectid, living_area) AS n FROM b)
+       GROUP BY number_clean, objectid),
+k AS (SELECT number_clean, count(*) AS n_objects, list_sort(list(objectid)) AS objectids, sum(area) AS total_living_area
+      FROM oa GROUP BY number_clean HAVING count(*) >= 2),
+r AS (SELECT number_clean, list_sort(list(DISTINCT number)) AS raw_numbers FROM b GROUP BY number_clean),
+ranked AS (SELECT k.*, r.raw_numbers, CAST(row_number() OVER (ORDER BY n_objects DESC, number_clean) AS INT) AS rank_desc
+           FROM k JOIN r USING (number_clean))
+SELECT number_clean, n_objects, objectids, raw_numbers, total_living_area, rank_desc FROM ranked WHERE rank_desc <= 239
+"""
+
+OBJECT_MULTI_PERMIT_REPORT_SQL = f"""
+WITH b AS {KEYED_BASE_SQL},
+c AS (SELECT objectid, number_clean, count(*) AS n FROM b GROUP BY objectid, number_clean)
+SELECT objectid, count(*) AS n_keys, list_sort(list(number_clean)) AS keys,
+       first(number_clean ORDER BY n DESC, number_clean) AS mode_key
+FROM c GROUP BY objectid HAVING count(*) >= 2
+"""
+
+PERMIT_AREA_TOTALS_SQL = f"""
+WITH b AS {KEYED_BASE_SQL},
+o AS (SELECT number_clean, objectid, count(*) AS n_rows,
+             first(living_area ORDER BY number) FILTER (WHERE living_area IS NOT NULL) AS area
+      FROM b GROUP BY number_clean, objectid),
+k AS (SELECT number_clean, max(commissioning_plan_date) AS plan_date, min(issuedate) AS issuedate FROM b GROUP BY number_clean)
+SELECT k.number_clean, plan_date, issuedate, sum(area) AS living_area_total, count(*) AS n_objects,
+       first(objectid ORDER BY n_rows DESC, objectid) AS dominant_objectid
+FROM k JOIN o USING (number_clean) GROUP BY k.number_clean, plan_date, issuedate
+"""
+
+PERMIT_SUFFIX_LENGTH_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT number FROM build_permits WHERE number IS NOT NULL)
+SELECT CAST(length(string_split(number, '/')[-1]) AS INT) AS suffix_length, count(*) AS n_numbers,
+       count(*) FILTER (WHERE strpos(number, '/') > 0) AS n_with_slash,
+       count(*) FILTER (WHERE regexp_matches(regexp_replace(number, '{SQL_WHITE_SPACE}+$', ''), '[0-9]{{4}}$')) AS n_year_end
+FROM d GROUP BY 1
+"""

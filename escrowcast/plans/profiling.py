@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from escrowcast.operators.aggregates import key_probe
-from escrowcast.sources.tables import drop_header_rows, read_table, unicode_trim
+from escrowcast.sources.tables import SQL_ACCOUNTS_NO_HEADER, drop_header_rows, read_table, sql_unicode_trim, unicode_trim
 
 # Natural key of each raw table.
 NATURAL_KEYS = [
@@ -152,3 +152,67 @@ def coordinate_consistency_check(spark: SparkSession, data_dir: str) -> DataFram
 
 def duplicated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_accounts(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+
+def _probe_sql(table: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return (f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, CAST(sum(n) AS BIGINT) AS n_rows, "
+            f"count(*) AS n_keys, max(n) AS max_rows_per_key, count(*) FILTER (WHERE n >= 2) AS n_keys_repeated "
+            f"FROM (SELECT {k}, count(*) AS n FROM {table} GROUP BY {k})")
+
+
+KEY_UNIQUENESS_PROBE_SQL = "\nUNION ALL\n".join(_probe_sql(t, k) for t, k in NATURAL_KEYS)
+
+# String columns of the object snapshots.
+OBJECT_TEXT_COLUMNS = [
+    "complex_id", "developer_id", "group_id", "address_additional_info", "address_building",
+    "address_district", "address_domain", "address_house", "address_letter", "address_locality_name",
+    "address_locality_type", "address_region_code", "address_region_name", "address_street_name",
+    "address_street_type", "address_unit", "address_string", "build_region_code", "build_region_name",
+    "object_status_code", "object_status_name", "project_declaration_number",
+]
+
+
+def _type_counts_sql(c: str) -> str:
+    t = sql_unicode_trim(c)
+    return (f"SELECT '{c}' AS column_name, count({c}) AS n_nonnull, "
+            f"count(*) FILTER (WHERE regexp_matches({t}, '{NUMBER_PATTERN}')) AS n_number, "
+            f"count(*) FILTER (WHERE regexp_matches({t}, '{DATE_PATTERN}') AND try_strptime({t}, '%Y-%m-%d') IS NOT NULL) AS n_date "
+            f"FROM build_objects")
+
+
+COLUMN_TYPE_PROFILE_SQL = f"""
+WITH c AS ({' UNION ALL '.join(_type_counts_sql(c) for c in OBJECT_TEXT_COLUMNS)}),
+t AS (SELECT *, CASE WHEN n_number * 2 > n_nonnull THEN 'double' WHEN n_date * 2 > n_nonnull THEN 'date'
+                     ELSE 'string' END AS chosen_type FROM c)
+SELECT column_name, n_nonnull, n_number, n_date, chosen_type,
+       CAST(CASE chosen_type WHEN 'double' THEN n_nonnull - n_number WHEN 'date' THEN n_nonnull - n_date
+            ELSE 0 END AS BIGINT) AS n_coerced_null
+FROM t
+"""
+
+
+def _coord_sql(table: str, la: str, lo: str) -> str:
+    both = f"{la} IS NOT NULL AND {lo} IS NOT NULL"
+    return (f"SELECT '{table}' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE {la} IS NULL) AS n_lat_null, "
+            f"count(*) FILTER (WHERE {lo} IS NULL) AS n_lon_null, "
+            f"count(*) FILTER (WHERE ({la} IS NULL) <> ({lo} IS NULL)) AS n_one_sided, "
+            f"count(*) FILTER (WHERE {both} AND (abs({la}) > 90 OR abs({lo}) > 180)) AS n_out_of_range, "
+            f"count(*) FILTER (WHERE {both} AND {la} = 0 AND {lo} = 0) AS n_zero, "
+            f"count(*) FILTER (WHERE {both} AND {la} = {lo}) AS n_equal FROM {table}")
+
+
+COORDINATE_CONSISTENCY_CHECK_SQL = "\nUNION ALL\n".join(_coord_sql(*c) for c in COORDINATES)
+
+DUPLICATED_ACCOUNTS_SQL = f"""
+WITH a AS {SQL_ACCOUNTS_NO_HEADER},
+g AS (SELECT account_no, count(*) AS n_rows, count(DISTINCT loaded_at) AS n_loads,
+             count(DISTINCT contract_sum) AS n_sums, min(loaded_at) AS first_loaded_at,
+             max(loaded_at) AS last_loaded_at, min(contract_sum) AS min_sum, max(contract_sum) AS max_sum
+      FROM a GROUP BY account_no HAVING count(*) >= 2),
+d AS (SELECT account_no, count(*) AS n_distinct_rows FROM (SELECT DISTINCT * FROM a) GROUP BY account_no)
+SELECT g.account_no, n_rows, n_distinct_rows, n_loads, n_sums, first_loaded_at, last_loaded_at, min_sum, max_sum
+FROM g JOIN d USING (account_no)
+"""

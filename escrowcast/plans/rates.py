@@ -92,3 +92,35 @@ def index_series_filter(spark: SparkSession, data_dir: str, patterns: dict[str,
     p = DEFAULT_SERIES_FILTER if patterns is None else patterns
     return filter_series(read_table(spark, data_dir, "index_quotes"), p).select(
         "date", "type_name_eng", "index_group_name", "value", "loaded_at")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+
+def _gap_sql(p: int) -> str:
+    frame = f"(w ROWS BETWEEN {p} PRECEDING AND 1 PRECEDING)"
+    return (f"key_rate - CASE WHEN count(key_rate) OVER {frame} = {p} THEN avg(key_rate) OVER {frame} END "
+            f"AS key_rate_gap_{p}")
+
+
+KEY_RATE_FEATURES_SQL = f"""
+WITH k AS (SELECT CAST(last_day(try_strptime('01.' || month, '%d.%m.%Y')) AS DATE) AS report_date,
+                  CAST(key_rate AS DOUBLE) AS key_rate FROM key_rates)
+SELECT report_date, key_rate, coalesce(key_rate - lag(key_rate) OVER w, 0) AS key_rate_diff,
+       {', '.join(_gap_sql(p) for p in KEY_RATE_GAP_PERIODS)}
+FROM k WHERE report_date IS NOT NULL
+WINDOW w AS (ORDER BY report_date)
+"""
+
+INDEX_MONTHLY_RESAMPLE_SQL = """
+WITH q AS (SELECT * FROM index_quotes WHERE value IS NOT NULL),
+mx AS (SELECT type_name_eng, date, max(loaded_at) AS ml, count(DISTINCT loaded_at) AS nl FROM q GROUP BY ALL),
+daily AS (SELECT q.type_name_eng, q.date, avg(q.value) AS v, any_value(mx.nl) AS nl FROM q
+          JOIN mx ON q.type_name_eng = mx.type_name_eng AND q.date = mx.date AND q.loaded_at = mx.ml GROUP BY ALL),
+m AS (SELECT type_name_eng, last_day(date) AS report_date, avg(v) AS value, count(*) AS n_days,
+             count(*) FILTER (WHERE nl > 1) AS n_revised FROM daily GROUP BY ALL),
+g AS (SELECT type_name_eng, min(index_group_name) AS index_group_name FROM q GROUP BY ALL)
+SELECT m.type_name_eng, report_date, index_group_name, value, n_days, n_revised FROM m JOIN g USING (type_name_eng)
+"""
+
+INDEX_SERIES_FILTER_SQL = ("SELECT date, type_name_eng, index_group_name, value, loaded_at FROM index_quotes WHERE "
+                           + " AND ".join(f"{c} LIKE '{p}'" for c, p in DEFAULT_SERIES_FILTER.items()))

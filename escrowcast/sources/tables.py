@@ -43,3 +43,16 @@ def drop_header_rows(accounts: DataFrame) -> DataFrame:
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escrow account report without its repeated header lines."""
     return drop_header_rows(read_table(spark, data_dir, "escrow_accounts"))
+
+
+# ---- the same definitions for DuckDB in reference SQL ----------------------
+# Unicode white space in RE2: tab..carriage return, next line, separators.
+SQL_WHITE_SPACE = r"[\x{9}-\x{d}\x{85}\p{Z}]"
+
+
+def sql_unicode_trim(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{SQL_WHITE_SPACE}+|{SQL_WHITE_SPACE}+$', '', 'g')"
+
+
+SQL_ACCOUNTS_NO_HEADER = (f"(SELECT * FROM escrow_accounts WHERE {sql_unicode_trim('account_no')} "
+                          f"<> '{ACCOUNT_HEADER_TEXT}')")

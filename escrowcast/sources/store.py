@@ -69,13 +69,20 @@ class VersionedTable:
                     out.append(name[2:])
         return sorted(out)
 
+    def has_tag(self, tag: str) -> bool:
+        return any(v.startswith(tag + "-") for v in self.versions())
+
     def latest_path(self) -> str | None:
         vs = self.versions()
         return f"{self.root}/v={vs[-1]}" if vs else None
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write df as a new version, then publish it; returns its path."""
-        path = f"{self.root}/v={_new_version()}"
+    def write(self, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+        """Write df as a new version, then publish it; returns its path.
+
+        ``tag`` prefixes the version id (versions sort by it), e.g. a stream's
+        batch id, so that ``has_tag`` can tell whether that write was published.
+        """
+        path = f"{self.root}/v={tag + '-' if tag else ''}{_new_version()}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -9,9 +9,15 @@ All passes run as ONE equi-join: every object row and every account row
 carries both of its keys (plain and prefix-stripped), pairs are tagged with
 the pass their key kinds belong to, and each account keeps the pairs of its
 smallest pass.  This equals running the passes one after another on the
-accounts left over, with one shuffle instead of four joins and three
-anti-joins.  A permit text held by a large share of all accounts is a hot
-join key; AQE's skew-join split handles it on the account side.
+accounts left over, with one join instead of four joins and three
+anti-joins.
+
+A permit text held by a large share of all accounts is a hot join key.  The
+object side (a few keys per permit) is broadcast after a row-count check,
+so accounts are never shuffled by key and the hot key costs nothing extra;
+past the bound the join is a shuffle join whose hot partition adaptive
+execution splits.  Per-key account counts are partially aggregated before
+their shuffle, so the hot key reaches the reducer as one row per map task.
 """
 
 from __future__ import annotations
@@ -22,12 +28,17 @@ from pyspark.sql import functions as F
 from escrowcast.functions import permits as P
 from escrowcast.functions.permits import clean_account_number, clean_object_number, sql_clean
 from escrowcast.operators.grids import expand_to_months
+from escrowcast.operators.joins import broadcast_if_small
 from escrowcast.plans.accounts import LATEST_ACCOUNTS_SQL, latest_accounts
 from escrowcast.plans.objects import (OBJECT_PERMIT_BASE_SQL, PERMIT_AREA_TOTALS_SQL, load_object_permit_base,
                                      permit_key_totals)
 from escrowcast.sources.store import result_table
 from escrowcast.sources.tables import SQL_ACCOUNTS_NO_HEADER, drop_header_rows, read_table
 
+# Most object-key rows (two per object and permit) sent to every executor;
+# past it the match is a shuffle join.
+OBJECT_KEYS_BROADCAST_ROWS = 5_000_000
+
 # Pass number for (object key kind, account key kind).
 PASS_OF_KINDS = {("plain", "plain"): 1, ("prefix", "prefix"): 2, ("prefix", "plain"): 3, ("plain", "prefix"): 4}
 
@@ -64,7 +75,7 @@ def _account_keys(accounts: DataFrame) -> DataFrame:
 
 def cascade_pairs(base: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every (account, object, pass) pair of the first pass that matched the account."""
-    ok = _object_keys(base)
+    ok = broadcast_if_small(_object_keys(base), OBJECT_KEYS_BROADCAST_ROWS)
     ak = _account_keys(accounts)
     pairs = ak.join(ok, ak.account_key == ok.object_key, "inner")
     pass_no = F.lit(None).cast("int")
@@ -81,7 +92,7 @@ def resolve_matches(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
     """One object per account: the candidate with most accounts on the key,
     ties to the smallest objectid."""
     counts = pairs.groupBy("object_key", "objectid").agg(F.count(F.lit(1)).alias("_n_acc"))
-    scored = pairs.join(counts, ["object_key", "objectid"], "inner")
+    scored = pairs.join(broadcast_if_small(counts, OBJECT_KEYS_BROADCAST_ROWS), ["object_key", "objectid"], "inner")
     best = scored.groupBy("account_no").agg(F.max(F.struct(
         F.col("_n_acc"), (-F.col("objectid")).alias("_neg"), F.col("objectid"),
         F.col("object_key"), F.col("match_pass"))).alias("b"))

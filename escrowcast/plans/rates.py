@@ -71,9 +71,32 @@ def monthly_resample(quotes: DataFrame) -> DataFrame:
         "type_name_eng", "report_date", "index_group_name", "value", "n_days", "n_revised")
 
 
-def market_rate_matrix(quotes: DataFrame, patterns: dict[str, str], since: str = "2014-01-01") -> DataFrame:
-    """Wide monthly matrix: one column per selected series, month ends since ``since``."""
-    m = monthly_resample(filter_series(quotes, patterns)).filter(F.col("report_date") >= F.lit(since).cast("date"))
+# Series of the wide rate matrix: one LIKE-pattern set per rate group; a
+# series is taken when it matches every pattern of any one set.
+DEFAULT_RATE_GROUPS = [{"index_group_name": "mortgage%"}, {"index_group_name": "deposit%"},
+                       {"index_group_name": "interbank%"}, {"index_group_name": "bond%"},
+                       {"index_group_name": "consumer%"}]
+
+
+def filter_any_series(quotes: DataFrame, configs: list[dict[str, str]]) -> DataFrame:
+    """Rows matching at least one of the conjunctive pattern sets."""
+    conds = [reduce(lambda a, b: a & b, [F.col(c).like(p) for c, p in cfg.items()]) for cfg in configs if cfg]
+    if not conds:
+        return quotes
+    return quotes.filter(F.coalesce(reduce(lambda a, b: a | b, conds), F.lit(False)))
+
+
+def market_rate_matrix(quotes: DataFrame, configs: list[dict[str, str]], since: str = "2014-01-01") -> DataFrame:
+    """Wide monthly matrix: one column per selected series, month ends since ``since``.
+
+    The date filter runs before the resample (months never straddle the
+    cut, which is a month start), so it reaches the scan.  Column names are
+    the distinct series names: a list of a few dozen strings, the only thing
+    read back to the driver, which the pivot needs to fix its schema.
+    """
+    cut = F.lit(since).cast("date")
+    picked = filter_any_series(quotes, configs).filter(F.col("date") >= cut)
+    m = monthly_resample(picked)
     names = [r[0] for r in m.select("type_name_eng").distinct().orderBy("type_name_eng").collect()]
     return m.groupBy("report_date").pivot("type_name_eng", names).agg(F.first("value"))
 
@@ -88,6 +111,12 @@ def index_monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_resample(read_table(spark, data_dir, "index_quotes"))
 
 
+def market_rates(spark: SparkSession, data_dir: str, configs: list[dict[str, str]] | None = None,
+                 since: str = "2014-01-01") -> DataFrame:
+    return market_rate_matrix(read_table(spark, data_dir, "index_quotes"),
+                              DEFAULT_RATE_GROUPS if configs is None else configs, since)
+
+
 def index_series_filter(spark: SparkSession, data_dir: str, patterns: dict[str, str] | None = None) -> DataFrame:
     p = DEFAULT_SERIES_FILTER if patterns is None else patterns
     return filter_series(read_table(spark, data_dir, "index_quotes"), p).select(
@@ -124,3 +153,14 @@ SELECT m.type_name_eng, report_date, index_group_name, value, n_days, n_revised
 
 INDEX_SERIES_FILTER_SQL = ("SELECT date, type_name_eng, index_group_name, value, loaded_at FROM index_quotes WHERE "
                            + " AND ".join(f"{c} LIKE '{p}'" for c, p in DEFAULT_SERIES_FILTER.items()))
+
+_RATE_GROUPS_SQL = " OR ".join(
+    "(" + " AND ".join(f"{c} LIKE '{p}'" for c, p in cfg.items()) + ")" for cfg in DEFAULT_RATE_GROUPS)
+
+MARKET_RATE_MATRIX_SQL = """
+WITH m AS ({resample})
+SELECT * FROM (PIVOT (SELECT report_date, type_name_eng, value FROM m) ON type_name_eng USING first(value)
+               GROUP BY report_date)
+""".format(resample=INDEX_MONTHLY_RESAMPLE_SQL.replace(
+    "FROM index_quotes WHERE value IS NOT NULL",
+    f"FROM index_quotes WHERE value IS NOT NULL AND ({_RATE_GROUPS_SQL}) AND date >= DATE '2014-01-01'"))

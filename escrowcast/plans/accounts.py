@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrowcast.operators.aggregates import argmax_row
+from escrowcast.operators.aggregates import approx_distinct, argmax_row
 from escrowcast.sources.store import result_table
 from escrowcast.sources.tables import (SQL_ACCOUNTS_NO_HEADER, SQL_WHITE_SPACE, drop_header_rows, read_table,
                                       sql_unicode_trim, unicode_trim)
@@ -49,7 +49,11 @@ def latest_with_versions(accounts: DataFrame) -> DataFrame:
 
 
 # Street types as they are abbreviated in the report, and house number parts.
-STREET_TYPES = ["ул.", "пер.", "ш.", "б-р", "пр-т", "пр.", "наб.", "пл.", "проезд", "туп.", "аллея", "мкр."]
+# Street-type words of Russian addresses, abbreviated and in full; longer
+# spellings come before their prefixes so the alternation takes them whole.
+STREET_TYPES = ["ул.", "улица", "пер.", "переулок", "ш.", "шоссе", "б-р", "бульвар", "пр-кт", "пр-т", "просп.",
+                "проспект", "пр.", "наб.", "набережная", "пл.", "площадь", "проезд", "туп.", "тупик", "аллея",
+                "мкр.", "микрорайон"]
 _STREET_TYPE_RE = "(" + "|".join(t.replace(".", r"\.") for t in STREET_TYPES) + ")"
 
 
@@ -81,11 +85,11 @@ def address_parts(accounts: DataFrame) -> DataFrame:
 
 
 def opened_per_month(accounts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per month of opening (error ~rsd, 95% within 2*rsd)."""
+    """Approximate distinct accounts and permit texts per month of opening."""
     d = accounts.filter(F.col("opened").isNotNull())
     return d.groupBy(F.last_day("opened").alias("report_date")).agg(
-        F.approx_count_distinct("account_no", rsd).alias("n_accounts"),
-        F.approx_count_distinct("permit_no", rsd).alias("n_permit_texts"))
+        approx_distinct(F.col("account_no"), rsd).alias("n_accounts"),
+        approx_distinct(F.col("permit_no"), rsd).alias("n_permit_texts"))
 
 
 # ---- jobs over a data folder ------------------------------------------------

@@ -4,15 +4,19 @@ report rows.
 The report is read with ``readStream``; a streaming aggregation per account
 keeps, in Spark's checkpointed state store, the greatest row by (loaded_at,
 contract_sum, permit_no) and the set of export times.  In update mode every
-micro-batch emits the full new state of the accounts it touched, and
-``foreachBatch`` upserts those rows into a versioned state table: the new
-version is the old one without the touched accounts plus their new rows.
-
-Exactly once: each version is tagged with its micro-batch id and a batch
-whose version is already published is skipped, so replaying a batch after a
-restart neither loses nor applies an update twice.  The result is the same
-for any arrival order or batch split, because max and set union are
-order-free.
+micro-batch emits the full new state of the accounts it touched.
+
+The state table is kept merge-on-read, so a micro-batch costs what it
+changed, not the size of the table: ``foreachBatch`` appends the emitted
+rows as one committed change version tagged with the batch id, and every
+``compact_every`` batches a compacted base (the full state as of that batch)
+is written.  The current state is the latest base plus the change versions
+after it, each account taking its row of the greatest batch.
+
+Exactly once: a batch whose change version is already published is skipped,
+so replaying a batch after a restart neither loses nor applies an update
+twice; a compaction is idempotent the same way.  The result is the same for
+any arrival order or batch split, because max and set union are order-free.
 """
 
 from __future__ import annotations
@@ -43,22 +47,64 @@ def state_rows(state: DataFrame) -> DataFrame:
                         F.size("loads").cast("long").alias("n_versions"))
 
 
-def upsert(table: VersionedTable, updates: DataFrame, batch_id: int) -> None:
+def _tag(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
+
+
+def _batch_of(version: str) -> int:
+    return int(version.split("-", 1)[0][1:])
+
+
+class AccountStateTable:
+    """Merge-on-read account state: compacted bases plus per-batch change versions."""
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
+        self.spark = spark
+        self.changes = VersionedTable(spark, f"{root}/changes")
+        self.base = VersionedTable(spark, f"{root}/base")
+        self.compact_every = compact_every
+
+    def is_empty(self) -> bool:
+        return not self.changes.versions() and not self.base.versions()
+
+    def read(self) -> DataFrame:
+        """The current state: latest base and the changes after it, latest batch winning per account."""
+        bases = self.base.versions()
+        b0 = _batch_of(bases[-1]) if bases else -1
+        parts = []
+        if bases:
+            parts.append(self.spark.read.parquet(f"{self.base.root}/v={bases[-1]}")
+                         .withColumn("_batch", F.lit(b0).cast("long")))
+        later = [v for v in self.changes.versions() if _batch_of(v) > b0]
+        if later:
+            parts.append(self.spark.read.parquet(*[f"{self.changes.root}/v={v}" for v in later]))
+        if not parts:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]]), F.col("_batch"))
+        return rows.groupBy("account_no").agg(latest.alias("s")).select(
+            "account_no", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        """Publish one batch's new account rows (idempotent per batch), compacting every N batches."""
+        tag = _tag(batch_id)
+        if not self.changes.has_tag(tag):
+            self.changes.write(updates.select(*STATE_COLUMNS).withColumn("_batch", F.lit(batch_id).cast("long")),
+                               tag=tag)
+        if (batch_id + 1) % self.compact_every == 0 and not self.base.has_tag(tag):
+            self.base.write(self.read(), tag=tag)
+
+
+def upsert(table: AccountStateTable, updates: DataFrame, batch_id: int) -> None:
     """Replace the touched accounts' rows in the state table (idempotent per batch)."""
-    tag = f"b{batch_id:012d}"
-    if table.has_tag(tag):
-        return
-    spark = updates.sparkSession
-    current = table.read() if table.latest_path() else spark.createDataFrame([], STATE_SCHEMA)
-    merged = current.join(updates.select("account_no"), "account_no", "left_anti").unionByName(
-        updates.select(*STATE_COLUMNS))
-    table.write(merged, tag=tag)
+    table.upsert(updates, batch_id)
 
 
 def run_snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: str,
-                        state_root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                        state_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                        compact_every: int = 20) -> None:
     """Process every file present in source_dir now, then stop (resumable)."""
-    table = VersionedTable(spark, state_root)
+    table = AccountStateTable(spark, state_root, compact_every)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -74,12 +120,9 @@ def run_snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str, sc
 
 
 def account_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the account report into the account state table and return the table."""
+    """Stream the account report into the account state table and return the current state."""
     root = f"{shared_root(spark)}/escrowcast/{dataset_id(data_dir)}"
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/escrow_accounts.parquet").schema
     run_snapshot_stream(spark, data_dir.rstrip("/"), "escrow_accounts.parquet", schema,
                         f"{root}/account_state", f"{root}/_streams/account_state")
-    table = VersionedTable(spark, f"{root}/account_state")
-    if table.latest_path() is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return table.read()
+    return AccountStateTable(spark, f"{root}/account_state").read()

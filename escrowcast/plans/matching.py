@@ -75,7 +75,8 @@ def _account_keys(accounts: DataFrame) -> DataFrame:
 
 def cascade_pairs(base: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every (account, object, pass) pair of the first pass that matched the account."""
-    ok = broadcast_if_small(_object_keys(base), OBJECT_KEYS_BROADCAST_ROWS)
+    # Materialised once: the size check and the join then read the same rows.
+    ok = broadcast_if_small(_object_keys(base).checkpoint(), OBJECT_KEYS_BROADCAST_ROWS)
     ak = _account_keys(accounts)
     pairs = ak.join(ok, ak.account_key == ok.object_key, "inner")
     pass_no = F.lit(None).cast("int")
@@ -90,7 +91,13 @@ def cascade_pairs(base: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def resolve_matches(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
     """One object per account: the candidate with most accounts on the key,
-    ties to the smallest objectid."""
+    ties to the smallest objectid.
+
+    The pairs feed both the per-key counts and the scoring, so they are
+    checkpointed once to the shared folder instead of running the match
+    twice.
+    """
+    pairs = pairs.checkpoint()
     counts = pairs.groupBy("object_key", "objectid").agg(F.count(F.lit(1)).alias("_n_acc"))
     scored = pairs.join(broadcast_if_small(counts, OBJECT_KEYS_BROADCAST_ROWS), ["object_key", "objectid"], "inner")
     best = scored.groupBy("account_no").agg(F.max(F.struct(

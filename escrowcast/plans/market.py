@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrowcast.functions.geo import haversine_m
 from escrowcast.operators.aggregates import argmin_row, mode_of
 from escrowcast.operators.knn import nearest_listings as knn_join
 from escrowcast.sources.store import result_table
@@ -45,9 +46,12 @@ def usable_listings(listings: DataFrame) -> DataFrame:
                     "lat", "lng", "total_area_part", "offer_price_sqm_amt")
 
 
-def find_nearest(panel: DataFrame, listings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def find_nearest(panel: DataFrame, listings: DataFrame, k: int = DEFAULT_K, distance=haversine_m,
+                 guard_slack: float = 0.0) -> DataFrame:
+    """k nearest listings per object-quarter; ``distance`` may replace the haversine metres."""
     return knn_join(object_quarters(panel), usable_listings(listings), k,
-                    listing_cols=("total_area_part", "offer_price_sqm_amt"))
+                    listing_cols=("total_area_part", "offer_price_sqm_amt"), distance=distance,
+                    guard_slack=guard_slack)
 
 
 def distance_weights(pairs: DataFrame) -> DataFrame:

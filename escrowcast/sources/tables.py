@@ -40,6 +40,25 @@ def drop_header_rows(accounts: DataFrame) -> DataFrame:
     return accounts.filter(~is_header_row())
 
 
+# Columns of the bank's account report, in file order.
+ACCOUNT_REPORT_SCHEMA = ("account_no string, permit_no string, planned_end date, contract_sum double, "
+                         "opened date, address string, building_no string, loaded_at timestamp_ntz")
+
+
+def read_account_report_csv(spark: SparkSession, path: str, schema: str = ACCOUNT_REPORT_SCHEMA) -> DataFrame:
+    """The account report exported as delimited text, read with a fixed schema.
+
+    Every column is typed by the schema rather than inferred, so a column of
+    dates never turns into numbers; quoted fields may span lines (permit
+    numbers carry line ends), white space at field ends is kept (the cleaning
+    steps decide what to trim), and the repeated header lines come through
+    as rows for ``drop_header_rows``.
+    """
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("mode", "PERMISSIVE").csv(path))
+
+
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escrow account report without its repeated header lines."""
     return drop_header_rows(read_table(spark, data_dir, "escrow_accounts"))

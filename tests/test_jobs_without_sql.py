@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+import tempfile
 
 import duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from escrowcast.functions.geo import haversine_m
 from escrowcast.operators.knn import brute_force_nearest, nearest_listings
 from escrowcast.plans import accounts, forecast, market, modelling, panel
-from escrowcast.sources.tables import read_table
+from escrowcast.sources.tables import read_account_report_csv, read_table
 
 
 # ---- exact k-nearest listings ----------------------------------------------
@@ -160,3 +163,33 @@ def test_share_forecast_rows_and_monotone(spark, small_dir):
     assert out.filter((F.col("y") < 0) | (F.col("y") > 1)).count() == 0
     w = F.lag("y").over(Window.partitionBy("objectid").orderBy("report_date"))
     assert out.withColumn("_p", w).filter(F.col("y") < F.col("_p") - 1e-12).count() == 0
+
+
+# ---- distance hook of the nearest-listing join --------------------------------
+
+def test_pruned_nearest_with_a_longer_distance(spark, small_dir):
+    pan = read_table(spark, small_dir, "sales_panel")
+    lst = market.usable_listings(read_table(spark, small_dir, "market_listings"))
+    obj = market.object_quarters(pan)
+
+    def stretched(a, b, c, d):
+        # Up to 0.3% longer than the great circle near the equator, as an ellipsoid can be.
+        return haversine_m(a, b, c, d) * (1.0 + 0.003 * F.cos(F.radians(a)))
+
+    got = nearest_listings(obj, lst, 4, distance=stretched, guard_slack=0.01)
+    assert _knn_rows(got) == _knn_rows(brute_force_nearest(obj, lst, 4, distance=stretched))
+
+
+# ---- delimited account report: exact round trip --------------------------------
+
+def test_account_report_csv_round_trip(spark, small_dir):
+    src = read_table(spark, small_dir, "escrow_accounts")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "report_csv")
+    # Written without trimming: addresses keep their trailing blanks, as in the bank's export.
+    (src.write.option("header", True).option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
+    back = read_account_report_csv(spark, out)
+    cols = src.columns
+    assert back.columns == cols
+    assert back.exceptAll(src.select(*cols)).count() == 0
+    assert src.select(*cols).exceptAll(back).count() == 0

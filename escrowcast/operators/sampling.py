@@ -21,3 +21,9 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 def sample_groups(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """All rows of the sampled keys (the n keys are broadcast: n is the bound)."""
     return df.join(F.broadcast(sample_keys(df, key, n, seed)), key, "left_semi")
+
+
+def first_groups(df: DataFrame, key: str, n: int) -> DataFrame:
+    """All rows of the n smallest keys (a fixed, reviewable subset; n is the broadcast bound)."""
+    keys = df.select(key).distinct().orderBy(key).limit(n)
+    return df.join(F.broadcast(keys), key, "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escrowcast.functions.dates import add_month_ends, month_text_to_month_end
@@ -78,15 +78,28 @@ DEFAULT_RATE_GROUPS = [{"index_group_name": "mortgage%"}, {"index_group_name": "
                        {"index_group_name": "consumer%"}]
 
 
-def filter_any_series(quotes: DataFrame, configs: list[dict[str, str]]) -> DataFrame:
-    """Rows matching at least one of the conjunctive pattern sets."""
-    conds = [reduce(lambda a, b: a & b, [F.col(c).like(p) for c, p in cfg.items()]) for cfg in configs if cfg]
+def _matches(column: str, pattern) -> Column:
+    """A LIKE pattern, or a list of exact values (a subset of series picked by name)."""
+    if isinstance(pattern, (list, tuple)):
+        return F.col(column).isin(list(pattern))
+    return F.col(column).like(pattern)
+
+
+def filter_any_series(quotes: DataFrame, configs: list[dict]) -> DataFrame:
+    """Rows matching at least one of the conjunctive pattern sets.
+
+    A set maps column names to a LIKE pattern or to a list of exact values,
+    e.g. ``{"type_name_eng": ["rate_a", "rate_b"]}`` keeps two series of a
+    group; the choice is part of the filter, so it reaches the scan and the
+    pivot never sees the other series.
+    """
+    conds = [reduce(lambda a, b: a & b, [_matches(c, p) for c, p in cfg.items()]) for cfg in configs if cfg]
     if not conds:
         return quotes
     return quotes.filter(F.coalesce(reduce(lambda a, b: a | b, conds), F.lit(False)))
 
 
-def market_rate_matrix(quotes: DataFrame, configs: list[dict[str, str]], since: str = "2014-01-01") -> DataFrame:
+def market_rate_matrix(quotes: DataFrame, configs: list[dict], since: str = "2014-01-01") -> DataFrame:
     """Wide monthly matrix: one column per selected series, month ends since ``since``.
 
     The date filter runs before the resample (months never straddle the
@@ -111,7 +124,7 @@ def index_monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_resample(read_table(spark, data_dir, "index_quotes"))
 
 
-def market_rates(spark: SparkSession, data_dir: str, configs: list[dict[str, str]] | None = None,
+def market_rates(spark: SparkSession, data_dir: str, configs: list[dict] | None = None,
                  since: str = "2014-01-01") -> DataFrame:
     return market_rate_matrix(read_table(spark, data_dir, "index_quotes"),
                               DEFAULT_RATE_GROUPS if configs is None else configs, since)

@@ -59,7 +59,7 @@ def clean_object_number(col, prefix: bool = False):
     return F.regexp_replace(col, OBJECT_PREFIX_PATTERN if prefix else OBJECT_PATTERN, "")
 
 
-# ---- the same rules for DuckDB (RE2) in reference SQL ----------------------
+# ---- the same rules for DuckDB (RE2) in the SQL definitions -----------------
 # RE2 has no Unicode \b.  Single-character deletions all reduce to "delete a
 # non-digit", so a rule keeps exactly the decimal digits outside its
 # multi-character spans; a "\b" before a note mark is written as a preceding

@@ -110,7 +110,7 @@ def approx_accounts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return opened_per_month(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- SQL definitions (DuckDB, tables as views under their names) -----------
 
 
 _T = sql_unicode_trim

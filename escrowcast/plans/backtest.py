@@ -121,7 +121,7 @@ def compose_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_metrics(compose_backtest_balance(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- SQL definitions (DuckDB, tables as views under their names) -----------
 
 _CLIP = "CASE WHEN pred_share IS NOT NULL THEN greatest(0.0, least(1.0, pred_share)) END"
 

@@ -164,7 +164,7 @@ def listing_price_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFr
     return price_quartiles_by_cell(read_table(spark, data_dir, "market_listings"))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- SQL definitions (DuckDB, tables as views under their names) -----------
 # The nearest listings are ranked over ALL pairs of a quarter here: the
 # definition the pruned join must equal.
 

@@ -212,7 +212,7 @@ def monthly_contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_totals(account_months(matched, permit_key_totals(base)))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- SQL definitions (DuckDB, tables as views under their names) -----------
 # The passes are written out one after another here, as the definition the
 # single-join form above must equal.
 

@@ -158,7 +158,7 @@ def permit_suffix_length_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return permit_suffix_profile(read_table(spark, data_dir, "build_permits"))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- SQL definitions (DuckDB, tables as views under their names) -----------
 
 def _modes_sql(src: str, keys: list[str], cols: list[str], extra: str = "") -> str:
     """One row per key of ``src`` with each column's mode (most rows, ties smallest)."""

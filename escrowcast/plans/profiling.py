@@ -154,7 +154,7 @@ def duplicated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_accounts(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- SQL definitions (DuckDB, tables as views under their names) -----------
 
 def _probe_sql(table: str, keys: list[str]) -> str:
     k = ", ".join(keys)

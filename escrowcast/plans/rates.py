@@ -136,7 +136,7 @@ def index_series_filter(spark: SparkSession, data_dir: str, patterns: dict[str,
         "date", "type_name_eng", "index_group_name", "value", "loaded_at")
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# ---- SQL definitions (DuckDB, tables as views under their names) -----------
 
 def _gap_sql(p: int) -> str:
     frame = f"(w ROWS BETWEEN {p} PRECEDING AND 1 PRECEDING)"

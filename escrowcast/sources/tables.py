@@ -64,7 +64,7 @@ def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_header_rows(read_table(spark, data_dir, "escrow_accounts"))
 
 
-# ---- the same definitions for DuckDB in reference SQL ----------------------
+# ---- the same definitions for DuckDB in the SQL definitions -----------------
 # Unicode white space in RE2: tab..carriage return, next line, separators.
 SQL_WHITE_SPACE = r"[\x{9}-\x{d}\x{85}\p{Z}]"
 

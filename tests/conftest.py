@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test data folders, and a
-comparison of a Spark result with a DuckDB reference query."""
+comparison of a Spark result with the DuckDB query that defines it."""
 
 from __future__ import annotations
 
@@ -97,9 +97,9 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-7, abs_tol: float
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     missing = [c for c in cols if c not in names]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     want = rows_of([dict(zip(names, r)) for r in cur.fetchall()], cols)
-    assert len(got) == len(want), f"row count {len(got)} != reference {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != SQL {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         for c, a, b in zip(cols, g, w):
             if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):

@@ -9,11 +9,14 @@ into the stored monthly price panel as a new version.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escrowcast.functions.geo import haversine_m
 from escrowcast.operators.aggregates import argmin_row, mode_of
+from escrowcast.operators.joins import broadcast_if_small
 from escrowcast.operators.knn import nearest_listings as knn_join
 from escrowcast.sources.store import result_table
 from escrowcast.sources.tables import read_table
@@ -117,6 +120,47 @@ def price_quartiles_by_cell(listings: DataFrame, accuracy: int = 10000) -> DataF
                     F.col("_p")[0].alias("p25"), F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p75"))
 
 
+# Typing slips of a price per square metre: the factor the true price was
+# multiplied by.
+PRICE_SLIP_FACTORS = (0.01, 10.0, 100.0)
+
+# Most cell-quarter medians sent to every executor; past it the join shuffles.
+CELL_STATS_BROADCAST_ROWS = 2_000_000
+
+
+def price_slips(listings: DataFrame, min_listings: int = 20, tolerance: float = 0.35,
+                accuracy: int = 10000) -> DataFrame:
+    """Listings whose price looks like a typing slip, with the corrected price.
+
+    Listings (exact repeats once, with price and coordinates) are grouped by
+    whole-degree cell and quarter, as in the market overview.  A listing is
+    flagged when the ratio of its price to the approximate median of its
+    cell-quarter lies within a factor of 10**tolerance of one of
+    PRICE_SLIP_FACTORS; cell-quarters with fewer than ``min_listings``
+    listings are not judged.  The median is a bounded ``percentile_approx``
+    summary merged map-side, so a dense city cell never lands in one task.
+    """
+    d = (listings.distinct()
+         .filter(F.col("offer_price_sqm_amt").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
+         .select("listing_id", "creationdate", "offer_price_sqm_amt",
+                 F.floor("lat").cast("int").alias("lat_cell"), F.floor("lng").cast("int").alias("lng_cell"),
+                 F.year("creationdate").alias("year"), F.quarter("creationdate").alias("quarter")))
+    cell = ["lat_cell", "lng_cell", "year", "quarter"]
+    stats = d.groupBy(*cell).agg(F.count(F.lit(1)).alias("n_cell"),
+                                 F.percentile_approx("offer_price_sqm_amt", 0.5, accuracy).alias("cell_median"))
+    stats = broadcast_if_small(stats.filter((F.col("n_cell") >= min_listings) & (F.col("cell_median") > 0)),
+                               CELL_STATS_BROADCAST_ROWS)
+    j = d.join(stats, cell, "inner").withColumn(
+        "ratio", F.col("offer_price_sqm_amt") / F.col("cell_median"))
+    lr = F.log10(F.col("ratio"))
+    factor = F.lit(None).cast("double")
+    for f in PRICE_SLIP_FACTORS:
+        factor = F.when((F.col("ratio") > 0) & (F.abs(lr - F.lit(math.log10(f))) < tolerance), F.lit(f)).otherwise(factor)
+    return (j.withColumn("factor", factor).filter(F.col("factor").isNotNull())
+            .select("listing_id", "creationdate", *cell, "offer_price_sqm_amt", "cell_median", "n_cell", "ratio",
+                    "factor", (F.col("offer_price_sqm_amt") / F.col("factor")).alias("corrected_price")))
+
+
 # ---- jobs over a data folder ------------------------------------------------
 
 def _inputs(spark, data_dir):
@@ -160,6 +204,10 @@ def price_panel_update(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
     return store.write_and_read(merge_local_prices(current, local_prices(spark, data_dir, k)))
 
 
+def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_slips(read_table(spark, data_dir, "market_listings"))
+
+
 def listing_price_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quartiles_by_cell(read_table(spark, data_dir, "market_listings"))
 

@@ -193,3 +193,20 @@ def test_account_report_csv_round_trip(spark, small_dir):
     assert back.columns == cols
     assert back.exceptAll(src.select(*cols)).count() == 0
     assert src.select(*cols).exceptAll(back).count() == 0
+
+
+# ---- price slips in listings -------------------------------------------------------
+
+def test_price_slips_found_exactly_on_made_up_listings(spark):
+    # Made-up listings: one busy cell-quarter with prices around 150,000 and
+    # three slipped prices, one repeated row, and a quiet cell that is not judged.
+    day = dt.date(2022, 5, 10)
+    rows = [(i, day, 55.5, 37.5, 40.0, 150_000.0 + 1_000.0 * (i % 7)) for i in range(1, 31)]
+    rows += [(101, day, 55.6, 37.4, 40.0, 1_510.0), (102, day, 55.6, 37.4, 40.0, 1_520_000.0),
+             (103, day, 55.6, 37.4, 40.0, 15_300_000.0), (103, day, 55.6, 37.4, 40.0, 15_300_000.0),
+             (104, day, 55.6, 37.4, 40.0, 450_000.0)]
+    rows += [(200 + i, day, 60.5, 30.5, 40.0, 1_500.0 if i == 0 else 150_000.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "listing_id long, creationdate date, lat double, lng double, "
+                                     "total_area_part double, offer_price_sqm_amt double")
+    got = {r.listing_id: (r.factor, round(r.corrected_price, 6)) for r in market.price_slips(df).collect()}
+    assert got == {101: (0.01, 151_000.0), 102: (10.0, 152_000.0), 103: (100.0, 153_000.0)}

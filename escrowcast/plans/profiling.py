@@ -136,6 +136,33 @@ def repeated_accounts(accounts: DataFrame) -> DataFrame:
                     "first_loaded_at", "last_loaded_at", "min_sum", "max_sum"))
 
 
+def swapped_coordinates(objects: DataFrame, margin: float = 1.0) -> DataFrame:
+    """Object snapshots whose latitude and longitude look swapped, with the repaired pair.
+
+    Per object, snapshots are counted by orientation: latitude above
+    longitude by more than ``margin`` degrees, or below by more than it
+    (snapshots within the margin say nothing).  Where one orientation holds
+    a strict majority, snapshots of the other one are swapped; an object
+    with a tie is left alone.  One grouped count per object joined back, so
+    no pair of snapshots is ever compared.  One row per distinct flagged
+    (objectid, latitude, longitude) with its number of snapshot rows.
+    """
+    d = objects.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "objectid", "latitude", "longitude",
+        F.when(F.col("latitude") > F.col("longitude") + margin, F.lit(1))
+         .when(F.col("longitude") > F.col("latitude") + margin, F.lit(-1)).alias("_side"))
+    votes = d.groupBy("objectid").agg(F.sum(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_up"),
+                                      F.sum(F.when(F.col("_side") == -1, 1).otherwise(0)).alias("_down"))
+    major = F.when(F.col("_up") > F.col("_down"), F.lit(1)).when(F.col("_down") > F.col("_up"), F.lit(-1))
+    flagged = (d.join(votes, "objectid", "inner")
+               .filter(F.col("_side").isNotNull() & (F.col("_side") == -major)))
+    return flagged.groupBy("objectid", "latitude", "longitude", "_up", "_down").agg(
+        F.count(F.lit(1)).alias("n_rows")).select(
+        "objectid", "latitude", "longitude", F.col("longitude").alias("repaired_latitude"),
+        F.col("latitude").alias("repaired_longitude"), "n_rows",
+        (F.col("_up") + F.col("_down")).cast("long").alias("n_oriented"))
+
+
 # ---- jobs over a data folder ------------------------------------------------
 
 def key_uniqueness_probe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +173,10 @@ def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_types(read_table(spark, data_dir, "build_objects"))
 
 
+def object_coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return swapped_coordinates(read_table(spark, data_dir, "build_objects"))
+
+
 def coordinate_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinate_checks({n: read_table(spark, data_dir, n) for n, _, _ in COORDINATES})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from escrowcast.functions.geo import haversine_m
 from escrowcast.operators.knn import brute_force_nearest, nearest_listings
-from escrowcast.plans import accounts, forecast, market, modelling, panel
+from escrowcast.plans import accounts, forecast, market, modelling, panel, profiling
 from escrowcast.sources.tables import read_account_report_csv, read_table
 
 
@@ -210,3 +210,45 @@ def test_price_slips_found_exactly_on_made_up_listings(spark):
                                      "total_area_part double, offer_price_sqm_amt double")
     got = {r.listing_id: (r.factor, round(r.corrected_price, 6)) for r in market.price_slips(df).collect()}
     assert got == {101: (0.01, 151_000.0), 102: (10.0, 152_000.0), 103: (100.0, 153_000.0)}
+
+
+# ---- swapped object coordinates -------------------------------------------------
+
+def _swapped_brute_force(rows, margin=1.0):
+    by_obj = {}
+    for oid, lat, lng in rows:
+        if lat is None or lng is None:
+            continue
+        side = 1 if lat > lng + margin else (-1 if lng > lat + margin else 0)
+        by_obj.setdefault(oid, []).append((lat, lng, side))
+    out = {}
+    for oid, snaps in by_obj.items():
+        up = sum(1 for s in snaps if s[2] == 1)
+        down = sum(1 for s in snaps if s[2] == -1)
+        if up == down:
+            continue
+        minority = -1 if up > down else 1
+        for lat, lng, side in snaps:
+            if side == minority:
+                out[(oid, lat, lng)] = out.get((oid, lat, lng), 0) + 1
+    return out
+
+
+def test_swapped_coordinates_equal_brute_force(spark, small_dir):
+    folder = os.path.join(os.path.dirname(small_dir), "odd")
+    rows = duckdb.sql(f"SELECT objectid, latitude, longitude FROM read_parquet('{folder}/build_objects.parquet')"
+                      ).fetchall()
+    got = {(r.objectid, r.latitude, r.longitude): r.n_rows
+           for r in profiling.swapped_coordinates(read_table(spark, folder, "build_objects")).collect()}
+    assert got == _swapped_brute_force(rows)
+
+
+def test_swapped_coordinates_on_made_up_snapshots(spark):
+    # Made-up snapshots: object 1 has one swapped row among three, object 2 a
+    # tie (left alone), object 3 a row within the margin beside a clear
+    # majority (within-margin rows are never flagged).
+    rows = [(1, 55.7, 37.6), (1, 55.71, 37.61), (1, 37.6, 55.7), (2, 55.0, 37.0), (2, 37.0, 55.0),
+            (3, 50.0, 49.5), (3, 48.0, 60.0), (3, 49.0, 60.0)]
+    df = spark.createDataFrame(rows, "objectid long, latitude double, longitude double")
+    got = [(r.objectid, r.repaired_latitude, r.repaired_longitude) for r in profiling.swapped_coordinates(df).collect()]
+    assert got == [(1, 55.7, 37.6)]

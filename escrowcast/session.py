@@ -9,9 +9,22 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Adaptive execution: shuffle partitions are coalesced towards the
+    # advisory size at run time and skewed join partitions (a hot permit
+    # text) are split, so spark.sql.shuffle.partitions can be set high for
+    # the largest stage without leaving thousands of tiny tasks elsewhere.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    # Scan splits of the same size as the shuffle target.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # The account stream keeps one state row per account: RocksDB holds it
+    # off the executor heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

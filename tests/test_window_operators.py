@@ -1,5 +1,6 @@
-"""Window operators on seeded made-up series against plain-Python definitions:
-interpolation, interquartile winsorising and filtering, expanding folds."""
+"""Window operators on made-up series against plain-Python definitions:
+interpolation, interquartile winsorising and filtering, expanding folds, and
+the roll-forward of forecast balances."""
 
 from __future__ import annotations
 
@@ -14,6 +15,7 @@ from escrowcast.functions.dates import month_end
 from escrowcast.operators.folds import expanding_folds
 from escrowcast.operators.outliers import filter_inside_fences, winsorize
 from escrowcast.operators.windows import interpolate_linear
+from escrowcast.plans import forecast
 
 SCHEMA = "objectid long, report_date date, v double"
 
@@ -134,3 +136,35 @@ def test_expanding_folds_are_disjoint_and_train_before_test(spark):
         if r.train_flg:
             assert r.report_date < min(test_months[r.step])
     assert len({(r.step, r.objectid, r.report_date) for r in folds}) == len(folds)
+
+
+def test_balance_composition_equals_roll_forward(spark):
+    # Made-up history and forecasts: object 1 with a missing balance in its
+    # last history month, object 2 with a month without a price forecast,
+    # object 3 with no history at all.
+    hist = [(1, dt.date(2024, 11, 30), 100.0, 10.0), (1, dt.date(2024, 12, 31), None, 12.0),
+            (2, dt.date(2024, 12, 31), 50.0, None), (2, dt.date(2024, 10, 31), 40.0, 4.0)]
+    fc = [(1, dt.date(2025, 1, 31), 1, 0.20, 100.0, 5.0), (1, dt.date(2025, 2, 28), 1, 0.25, 100.0, 6.0),
+          (2, dt.date(2025, 1, 31), 1, 0.10, 80.0, None), (2, dt.date(2025, 2, 28), 1, 0.15, 80.0, 2.0),
+          (3, dt.date(2025, 1, 31), 1, 0.50, 10.0, 3.0)]
+    panel = spark.createDataFrame(hist, "objectid long, report_date date, escrow_volume double, s_volume double")
+    share = spark.createDataFrame([r[:5] for r in fc],
+                                  "objectid long, report_date date, forecast_step int, y double, s_total double")
+    price = spark.createDataFrame([(r[0], r[1], r[5]) for r in fc], "objectid long, report_date date, price_pred double")
+    got = {(r.objectid, r.report_date): r.escrow_volume
+           for r in forecast.compose_balance(panel, share, price, "2025-01-31").collect()}
+
+    want = {}
+    for oid in (1, 2, 3):
+        past = sorted((d, b, v) for o, d, b, v in hist if o == oid)
+        bal = next((b for _, b, _ in reversed(past) if b is not None), None)
+        vol = next((v for _, _, v in reversed(past) if v is not None), None)
+        total, prev = (bal or 0.0), (vol or 0.0)
+        for o, d, _, y, s, p in sorted(r for r in fc if r[0] == oid):
+            if p is not None:
+                total += (y * s - prev) * p
+            prev = y * s
+            want[(oid, d)] = total
+    assert got.keys() == want.keys()
+    for k in want:
+        assert math.isclose(got[k], want[k], rel_tol=1e-12), (k, got[k], want[k])

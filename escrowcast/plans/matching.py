@@ -135,8 +135,15 @@ def coverage(matched: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def account_months(matched: DataFrame, key_totals: DataFrame) -> DataFrame:
-    """Each matched account expanded to month ends from permit issue to completion."""
-    d = matched.join(key_totals.select("number_clean", "plan_date", "issuedate"), "number_clean", "left")
+    """Each matched account expanded to month ends from permit issue to completion.
+
+    Accounts join the per-key dates on the permit key, the hot key of the
+    report; the key side (one row per permit key) is materialised and
+    broadcast behind a row-count check, so accounts are not shuffled by key.
+    """
+    dates = broadcast_if_small(key_totals.select("number_clean", "plan_date", "issuedate").checkpoint(),
+                               OBJECT_KEYS_BROADCAST_ROWS)
+    d = matched.join(dates, "number_clean", "left")
     d = d.select("account_no", "objectid", "contract_sum", "opened",
                  F.col("issuedate").alias("start_date"),
                  F.coalesce(F.col("plan_date"), F.col("planned_end")).alias("end_date"))

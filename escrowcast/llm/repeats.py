@@ -2,7 +2,7 @@
 
 Units are lines, cut further behind full stops, exclamation and question marks, so that
 a passage is found also where it stands inside a longer line.  A unit is
-compared by the digest of its words in lower case.  All but the earliest
+compared by the digest of its words in lower case, without the closing marks.  All but the earliest
 occurrence (smallest ``doc_id``, then position) of a unit are repeats, and
 neighbouring repeats form a passage.  Passages below ``min_words`` words, such
 as a common heading or a short sentence, stay in place.
@@ -32,7 +32,7 @@ def units(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 number = 0
                 for match in _UNIT.finditer(text.as_py() or ""):
-                    words = match[0].lower().split()
+                    words = match[0].lower().rstrip(".!?").split()
                     if words:
                         digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
                         row = doc_id, number, match.start(), match.end(), len(words), digest

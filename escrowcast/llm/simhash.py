@@ -66,8 +66,9 @@ def tree_labels(codes: np.ndarray, radius: int) -> np.ndarray:
     Each BK-tree node is split into its children while all queries that can
     match below it pass through, so a subtree no query follows is never built.
     """
-    label = np.arange(len(codes))
-    waiting = [(label, label)]
+    everyone = np.arange(len(codes))
+    label = everyone.copy()
+    waiting = [(everyone, everyone)]
     while waiting:
         members, queries = waiting.pop()
         node, rest = members[0], members[1:]

@@ -12,8 +12,3 @@ def clip01(col):
 
 def sigmoid(col):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-col))
-
-
-def safe_div(num, den):
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(num, den)

@@ -15,10 +15,5 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     The check is one count over the (small) side; beyond the bound the side
     is returned as is and Spark plans a shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def one_row_broadcast(df: DataFrame) -> DataFrame:
-    """Hint for a side known to hold a single row (a global aggregate)."""
-    return F.broadcast(df)

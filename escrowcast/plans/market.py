@@ -93,6 +93,12 @@ def stored_price_panel(panel: DataFrame) -> DataFrame:
                         "escrow_volume")
 
 
+def with_new_months(stored: DataFrame, panel: DataFrame) -> DataFrame:
+    """The stored price panel and the rows of objects and months it does not hold yet."""
+    kept = stored.where("report_date IS NOT NULL").select(panel.columns)
+    return kept.unionByName(panel.join(kept.select("objectid", "report_date"), ["objectid", "report_date"], "left_anti"))
+
+
 def merge_local_prices(price_panel: DataFrame, local: DataFrame) -> DataFrame:
     """Full outer merge on (objectid, year, quarter); object-quarters without
     panel rows come out once with a null report_date."""
@@ -199,8 +205,9 @@ def price_panel_update(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
     the write succeeded; readers of the old version are never disturbed.
     """
     store = result_table(spark, data_dir, "price_panel")
-    panel = read_table(spark, data_dir, "sales_panel")
-    current = store.read() if store.latest_path() is not None else stored_price_panel(panel)
+    current = stored_price_panel(read_table(spark, data_dir, "sales_panel"))
+    if store.latest_path() is not None:
+        current = with_new_months(store.read(), current)
     return store.write_and_read(merge_local_prices(current, local_prices(spark, data_dir, k)))
 
 

@@ -64,49 +64,57 @@ def _object_keys(base: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _account_keys(accounts: DataFrame) -> DataFrame:
+def _text_keys(accounts: DataFrame) -> DataFrame:
+    """Digit keys of each distinct permit text, so a text is cleaned once however many accounts share it."""
     kinds = F.explode(F.array(
         F.struct(F.lit("plain").alias("kind"), clean_account_number(F.col("permit_no")).alias("key")),
         F.struct(F.lit("prefix").alias("kind"), clean_account_number(F.col("permit_no"), prefix=True).alias("key"))))
-    return (accounts.select("account_no", kinds.alias("k"))
-            .select("account_no", F.col("k.kind").alias("a_kind"), F.col("k.key").alias("account_key"))
+    return (accounts.select("permit_no").distinct().select("permit_no", kinds.alias("k"))
+            .select("permit_no", F.col("k.kind").alias("a_kind"), F.col("k.key").alias("account_key"))
             .filter(F.col("account_key").isNotNull() & (F.col("account_key") != "")))
 
 
-def cascade_pairs(base: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every (account, object, pass) pair of the first pass that matched the account."""
+def text_pairs(base: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every (permit text, object, pass) pair of the first pass that matched the text."""
     # Materialised once: the size check and the join then read the same rows.
     ok = broadcast_if_small(_object_keys(base).checkpoint(), OBJECT_KEYS_BROADCAST_ROWS)
-    ak = _account_keys(accounts)
+    ak = _text_keys(accounts)
     pairs = ak.join(ok, ak.account_key == ok.object_key, "inner")
     pass_no = F.lit(None).cast("int")
     for (o, a), p in PASS_OF_KINDS.items():
         pass_no = F.when((F.col("o_kind") == o) & (F.col("a_kind") == a), F.lit(p)).otherwise(pass_no)
     pairs = pairs.withColumn("match_pass", pass_no)
-    first = F.min("match_pass").over(Window.partitionBy("account_no"))
+    first = F.min("match_pass").over(Window.partitionBy("permit_no"))
     return (pairs.withColumn("_first", first).filter(F.col("match_pass") == F.col("_first"))
-            .select("account_no", "objectid", "match_pass", "object_key", "account_key")
+            .select("permit_no", "objectid", "match_pass", "object_key", "account_key")
             .distinct())
 
 
-def resolve_matches(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+def cascade_pairs(base: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every (account, object, pass) pair of the first pass that matched the account's permit text."""
+    return accounts.select("account_no", "permit_no").join(text_pairs(base, accounts), "permit_no").select(
+        "account_no", "objectid", "match_pass", "object_key", "account_key")
+
+
+def resolve_matches(base: DataFrame, accounts: DataFrame) -> DataFrame:
     """One object per account: the candidate with most accounts on the key,
     ties to the smallest objectid.
 
-    The pairs feed both the per-key counts and the scoring, so they are
-    checkpointed once to the shared folder instead of running the match
-    twice.
+    All accounts with the same permit text get the same object, so the object
+    is chosen per text and joined back to the accounts.  The pairs feed both
+    the counts and the scoring, so they are checkpointed once to the shared folder.
     """
-    pairs = pairs.checkpoint()
-    counts = pairs.groupBy("object_key", "objectid").agg(F.count(F.lit(1)).alias("_n_acc"))
+    pairs = text_pairs(base, accounts).checkpoint()
+    texts = accounts.groupBy("permit_no").agg(F.count(F.lit(1)).alias("_n_text"))
+    counts = pairs.join(texts, "permit_no").groupBy("object_key", "objectid").agg(F.sum("_n_text").alias("_n_acc"))
     scored = pairs.join(broadcast_if_small(counts, OBJECT_KEYS_BROADCAST_ROWS), ["object_key", "objectid"], "inner")
-    best = scored.groupBy("account_no").agg(F.max(F.struct(
+    best = scored.groupBy("permit_no").agg(F.max(F.struct(
         F.col("_n_acc"), (-F.col("objectid")).alias("_neg"), F.col("objectid"),
         F.col("object_key"), F.col("match_pass"))).alias("b"))
-    best = best.select("account_no", F.col("b.objectid").alias("objectid"),
+    best = best.select("permit_no", F.col("b.objectid").alias("objectid"),
                        F.col("b.object_key").alias("number_clean"), F.col("b.match_pass").alias("match_pass"))
-    return best.join(accounts.select("account_no", "permit_no", "contract_sum", "opened", "planned_end"),
-                     "account_no", "inner").select(
+    return accounts.select("account_no", "permit_no", "contract_sum", "opened", "planned_end").join(
+        broadcast_if_small(best, OBJECT_KEYS_BROADCAST_ROWS), "permit_no").select(
         "account_no", "objectid", "number_clean", "match_pass", "permit_no", "contract_sum", "opened", "planned_end")
 
 
@@ -172,7 +180,7 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def matched_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     base, accounts = _inputs(spark, data_dir)
-    return resolve_matches(cascade_pairs(base, accounts), accounts)
+    return resolve_matches(base, accounts)
 
 
 def permit_number_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +197,7 @@ def permit_account_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the matched accounts, the unmatched report and the pass counters."""
     base, accounts = _inputs(spark, data_dir)
     matched = result_table(spark, data_dir, "matched_accounts").write_and_read(
-        resolve_matches(cascade_pairs(base, accounts), accounts))
+        resolve_matches(base, accounts))
     result_table(spark, data_dir, "unmatched_accounts").write(unmatched_by_text(matched, accounts))
     result_table(spark, data_dir, "match_coverage").write(coverage(matched, accounts))
     return matched
@@ -197,25 +205,25 @@ def permit_account_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_accounts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base, accounts = _inputs(spark, data_dir)
-    return unmatched_by_text(resolve_matches(cascade_pairs(base, accounts), accounts), accounts)
+    return unmatched_by_text(resolve_matches(base, accounts), accounts)
 
 
 def match_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base, accounts = _inputs(spark, data_dir)
-    return coverage(resolve_matches(cascade_pairs(base, accounts), accounts), accounts)
+    return coverage(resolve_matches(base, accounts), accounts)
 
 
 def account_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly account panel and return it."""
     base, accounts = _inputs(spark, data_dir)
-    matched = resolve_matches(cascade_pairs(base, accounts), accounts)
+    matched = resolve_matches(base, accounts)
     panel = account_months(matched, permit_key_totals(base))
     return result_table(spark, data_dir, "account_monthly_panel").write_and_read(panel)
 
 
 def monthly_contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     base, accounts = _inputs(spark, data_dir)
-    matched = resolve_matches(cascade_pairs(base, accounts), accounts)
+    matched = resolve_matches(base, accounts)
     return monthly_totals(account_months(matched, permit_key_totals(base)))
 
 

@@ -104,8 +104,3 @@ class VersionedTable:
 def result_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     """The versioned result table ``name`` derived from the inputs in data_dir."""
     return VersionedTable(spark, f"{shared_root(spark)}/escrowcast/{dataset_id(data_dir)}/{name}")
-
-
-def scratch_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A fresh folder in the shared folder for one run's intermediate files."""
-    return f"{shared_root(spark)}/escrowcast/{dataset_id(data_dir)}/_runs/{name}-{_new_version()}"

@@ -59,11 +59,6 @@ def read_account_report_csv(spark: SparkSession, path: str, schema: str = ACCOUN
             .option("ignoreTrailingWhiteSpace", False).option("mode", "PERMISSIVE").csv(path))
 
 
-def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Escrow account report without its repeated header lines."""
-    return drop_header_rows(read_table(spark, data_dir, "escrow_accounts"))
-
-
 # ---- the same definitions for DuckDB in the SQL definitions -----------------
 # Unicode white space in RE2: tab..carriage return, next line, separators.
 SQL_WHITE_SPACE = r"[\x{9}-\x{d}\x{85}\p{Z}]"

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrowcast.sources.store import VersionedTable, dataset_id, shared_root
-from escrowcast.sources.tables import is_header_row
+from escrowcast.sources.tables import is_header_row, table_path
 
 ACCOUNT_COLUMNS = ["account_no", "permit_no", "planned_end", "contract_sum", "opened",
                    "address", "building_no", "loaded_at"]
@@ -100,12 +100,18 @@ def upsert(table: AccountStateTable, updates: DataFrame, batch_id: int) -> None:
     table.upsert(updates, batch_id)
 
 
-def run_snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: str,
+def run_snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str | None, schema: str,
                         state_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
                         compact_every: int = 20) -> None:
-    """Process every file present in source_dir now, then stop (resumable)."""
+    """Process every file present in source_dir now, then stop (resumable).
+
+    ``file_glob`` restricts the file names; a later run takes up the files
+    that were added since.
+    """
     table = AccountStateTable(spark, state_root, compact_every)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     src = reader.parquet(source_dir)
@@ -120,9 +126,13 @@ def run_snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str, sc
 
 
 def account_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the account report into the account state table and return the current state."""
+    """Stream the account report into the account state table and return the current state.
+
+    The report is one file or a folder of part files; exports added to the
+    folder later are taken up by the next run.
+    """
     root = f"{shared_root(spark)}/escrowcast/{dataset_id(data_dir)}"
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/escrow_accounts.parquet").schema
-    run_snapshot_stream(spark, data_dir.rstrip("/"), "escrow_accounts.parquet", schema,
+    report = table_path(data_dir, "escrow_accounts")
+    run_snapshot_stream(spark, report, None, spark.read.parquet(report).schema,
                         f"{root}/account_state", f"{root}/_streams/account_state")
     return AccountStateTable(spark, f"{root}/account_state").read()

@@ -13,7 +13,7 @@ from escrowcast.sources.tables import drop_header_rows, read_table
 from escrowcast.streaming.account_snapshot import (AccountStateTable, account_state, run_snapshot_stream, state_rows,
                                                    upsert)
 
-from conftest import rows_of
+from sql_compare import rows_of
 
 
 def _split_report(spark, src_dir, out_dir, parts):

@@ -133,6 +133,8 @@ def account_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = f"{shared_root(spark)}/escrowcast/{dataset_id(data_dir)}"
     report = table_path(data_dir, "escrow_accounts")
-    run_snapshot_stream(spark, report, None, spark.read.parquet(report).schema,
+    # As a pattern the path may be one file as well as a folder of files.
+    pattern = f"{data_dir.rstrip('/')}/{{escrow_accounts.parquet}}"
+    run_snapshot_stream(spark, pattern, None, spark.read.parquet(report).schema,
                         f"{root}/account_state", f"{root}/_streams/account_state")
     return AccountStateTable(spark, f"{root}/account_state").read()

@@ -9,8 +9,9 @@ MAPE_FLOOR = 1e-9
 
 
 def error_metrics(fact: Column, pred: Column) -> list[Column]:
+    """Errors over the rows that have a fact."""
     err = fact - pred
-    n = F.count(F.lit(1))
+    n = F.count(fact)
     sst = F.var_pop(fact) * n
     return [
         n.alias("n"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from escrowcast.operators.aggregates import approx_distinct, argmax_row
 from escrowcast.sources.store import result_table
-from escrowcast.sources.tables import (SQL_ACCOUNTS_NO_HEADER, SQL_WHITE_SPACE, drop_header_rows, read_table,
-                                      sql_unicode_trim, unicode_trim)
+from escrowcast.sources.tables import (SQL_ACCOUNTS_NO_HEADER, SQL_WHITE_SPACE, drop_header_rows,
+                                      read_bank_reports, read_table, sql_unicode_trim, unicode_trim)
 
 __all__ = ["drop_header_rows", "read_table"]
 
@@ -102,6 +102,11 @@ def account_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def import_bank_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the accounts of all text reports below a folder as one typed table."""
+    return result_table(spark, folder, "reported_accounts").write_and_read(read_bank_reports(spark, folder))
+
+
 def account_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_parts(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
 

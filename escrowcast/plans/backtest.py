@@ -26,6 +26,41 @@ def share_metrics(runs: DataFrame, panel: DataFrame) -> DataFrame:
         "step", "n", "mae", "rmse", "mape", "r2")
 
 
+def overfit_report(share_runs: DataFrame, price_runs: DataFrame, panel: DataFrame) -> DataFrame:
+    """Errors on training months beside those on test months, per model and fold and over all folds."""
+    keys = ["objectid", "report_date"]
+    share = share_runs.join(panel, keys).select(
+        F.lit("share").alias("model"), "step", "train_flg", F.col("s_share").alias("fact"), clip01(F.col("pred_share")).alias("pred"))
+    price = price_runs.join(panel, keys).select(
+        F.lit("price").alias("model"), "step", "train_flg", F.col("mean_price_per_metr").alias("fact"),
+        F.col("pred_price").alias("pred"))
+    metrics = []
+    for part, rows in (("train", F.col("train_flg")), ("test", ~F.col("train_flg"))):
+        names = [f"{part}_{m}" for m in ("n", "mae", "rmse", "mape", "r2")]
+        metrics += [m.alias(n) for m, n in zip(error_metrics(F.when(rows, F.col("fact")), F.col("pred")), names)]
+    d = share.unionByName(price).where("fact IS NOT NULL")
+    return (d.groupingSets([["model", "step"], ["model"]], "model", "step").agg(*metrics)
+            .withColumn("mae_ratio", F.try_divide("test_mae", "train_mae")))
+
+
+def object_fits(runs: DataFrame, panel: DataFrame) -> DataFrame:
+    """Each object's test months as aligned lists of dates, facts and predictions, with its errors.
+
+    A list holds one entry for each fold and test month of the object.
+    """
+    d = share_runs_with_facts(runs, panel).withColumn("pred", clip01(F.col("pred_share")))
+    miss = F.abs(F.col("fact") - F.col("pred"))
+    g = d.groupBy("objectid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sort_array(F.collect_list(F.struct("report_date", "step", "fact", "pred"))).alias("_rows"),
+        F.round(F.avg(miss), 9).alias("mae"), F.round(F.avg(F.col("pred") - F.col("fact")), 9).alias("bias"),
+        F.avg(F.col("s_total") * miss).alias("area_mae"),
+        F.min(F.struct((-F.round(miss, 9)).alias("m"), F.col("report_date"))).alias("_worst"))
+    return g.select("objectid", "n", F.col("_rows.report_date").alias("report_dates"), F.col("_rows.fact").alias("facts"),
+                    F.col("_rows.pred").alias("preds"), "mae", "bias", "area_mae",
+                    F.col("_worst.report_date").alias("worst_date"))
+
+
 def portfolio_metrics(runs: DataFrame, panel: DataFrame) -> DataFrame:
     d = share_runs_with_facts(runs, panel).withColumn("pred", clip01(F.col("pred_share")))
     monthly = d.groupBy("step", "report_date").agg(
@@ -108,6 +143,15 @@ def share_sigmoid_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return sigmoid_score(_t(spark, data_dir, "share_model_runs"), _t(spark, data_dir, "sales_panel"))
 
 
+def model_overfit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overfit_report(_t(spark, data_dir, "share_model_runs"), _t(spark, data_dir, "price_model_runs"),
+                          _t(spark, data_dir, "sales_panel"))
+
+
+def object_fit_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return object_fits(_t(spark, data_dir, "share_model_runs"), _t(spark, data_dir, "sales_panel"))
+
+
 def share_backtest_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_runs(_t(spark, data_dir, "share_model_runs"), _t(spark, data_dir, "price_model_runs"),
                        _t(spark, data_dir, "sales_panel"))
@@ -204,3 +248,30 @@ UNION ALL
 SELECT NULL, count(*), avg(abs(ft - pt)) / 1e9, avg(CASE WHEN ft <> 0 THEN abs(ft - pt) / ft END), avg(abs(ft - rt)) / 1e9
 FROM m
 """
+
+_PART_METRICS = ", ".join(
+    f"count(*) FILTER (WHERE {w}) AS {p}_n, avg(abs(fact - pred)) FILTER (WHERE {w}) AS {p}_mae, "
+    f"sqrt(avg((fact - pred) ** 2) FILTER (WHERE {w})) AS {p}_rmse, "
+    f"avg(abs(fact - pred) / greatest(abs(fact), 1e-9)) FILTER (WHERE {w}) AS {p}_mape, "
+    f"1 - sum((fact - pred) ** 2) FILTER (WHERE {w}) / nullif(var_pop(fact) FILTER (WHERE {w}) * "
+    f"count(*) FILTER (WHERE {w}), 0) AS {p}_r2" for p, w in (("train", "train_flg"), ("test", "NOT train_flg")))
+
+MODEL_OVERFIT_REPORT_SQL = f"""
+WITH t AS (
+  SELECT 'share' AS model, step, train_flg, s_share AS fact, {_CLIP} AS pred
+  FROM share_model_runs JOIN sales_panel USING (objectid, report_date)
+  UNION ALL
+  SELECT 'price', step, train_flg, mean_price_per_metr, pred_price
+  FROM price_model_runs JOIN sales_panel USING (objectid, report_date)),
+m AS (SELECT model, step, {_PART_METRICS} FROM t WHERE fact IS NOT NULL GROUP BY GROUPING SETS ((model, step), (model)))
+SELECT *, test_mae / nullif(train_mae, 0) AS mae_ratio FROM m
+"""
+
+OBJECT_FIT_REVIEW_SQL = f"""
+WITH {_SHARE_TEST_SQL}
+SELECT objectid, count(*) AS n, list(report_date ORDER BY report_date, step) AS report_dates,
+       list(fact ORDER BY report_date, step) AS facts, list(pred ORDER BY report_date, step) AS preds,
+       round(avg(abs(fact - pred)), 9) AS mae, round(avg(pred - fact), 9) AS bias, avg(s_total * abs(fact - pred)) AS area_mae,
+       first(report_date ORDER BY round(abs(fact - pred), 9) DESC, report_date) AS worst_date
+FROM t GROUP BY objectid
+"""

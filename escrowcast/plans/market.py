@@ -10,6 +10,7 @@ into the stored monthly price panel as a new version.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -167,6 +168,27 @@ def price_slips(listings: DataFrame, min_listings: int = 20, tolerance: float =
                     "factor", (F.col("offer_price_sqm_amt") / F.col("factor")).alias("corrected_price")))
 
 
+def repair_coordinates(listings: dict[str, DataFrame]) -> DataFrame:
+    """Listings of all sources, with latitude and longitude exchanged where they were typed in the wrong order.
+
+    A listing votes for the whole-degree cell of its coordinates as delivered.
+    It is swapped if the cell of the exchanged pair has more votes than its own.
+    """
+    all_sources = reduce(DataFrame.unionByName, [
+        d.select(F.lit(source).alias("source"), *LISTING_COLUMNS).dropDuplicates(["listing_id"])
+        for source, d in listings.items()])
+    lat, lng = F.col("lat"), F.col("lng")
+    located = F.coalesce((lat != 0) | (lng != 0), F.lit(False)) & lat.isNotNull() & lng.isNotNull()
+    d = all_sources.withColumns({"_i": F.when(located, F.floor(lat)), "_j": F.when(located, F.floor(lng))})
+    votes = d.where("_i IS NOT NULL").groupBy("_i", "_j").agg(F.count(F.lit(1)).alias("_own"))
+    exchanged = votes.select(F.col("_i").alias("_j"), F.col("_j").alias("_i"), F.col("_own").alias("_other"))
+    swapped = F.coalesce((F.abs(lat - lng) > 1) & (F.col("_other") > F.col("_own")), F.lit(False))
+    return (d.join(votes, ["_i", "_j"], "left").join(exchanged, ["_i", "_j"], "left").withColumn("swapped", swapped)
+            .select("source", "listing_id", "creationdate", F.when(F.col("swapped"), lng).otherwise(lat).alias("lat"),
+                    F.when(F.col("swapped"), lat).otherwise(lng).alias("lng"), "total_area_part", "offer_price_sqm_amt",
+                    "swapped"))
+
+
 # ---- jobs over a data folder ------------------------------------------------
 
 def _inputs(spark, data_dir):
@@ -211,6 +233,11 @@ def price_panel_update(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
     return store.write_and_read(merge_local_prices(current, local_prices(spark, data_dir, k)))
 
 
+def listing_coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair_coordinates({"market": read_table(spark, data_dir, "market_listings"),
+                               "agency": read_table(spark, data_dir, "agency_listings")})
+
+
 def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_slips(read_table(spark, data_dir, "market_listings"))
 
@@ -285,3 +312,14 @@ SELECT objectid, year, quarter, listing_id, dist, weight FROM wt"""
 LOCAL_MARKET_PRICE_SQL = f"WITH {NEAREST_PRICE_CTES_SQL} SELECT * FROM lp"
 
 PRICE_PANEL_UPDATE_SQL = f"WITH {NEAREST_PRICE_CTES_SQL} SELECT * FROM pp"
+
+LISTING_COORDINATE_REPAIR_SQL = """
+WITH u AS (SELECT 'market' AS source, * FROM (SELECT DISTINCT * FROM market_listings) UNION ALL BY NAME
+           SELECT 'agency' AS source, * FROM (SELECT DISTINCT * FROM agency_listings)),
+v AS (SELECT floor(lat) AS i, floor(lng) AS j, count(*) AS n FROM u
+      WHERE lat IS NOT NULL AND lng IS NOT NULL AND NOT (lat = 0 AND lng = 0) GROUP BY ALL),
+s AS (SELECT u.*, coalesce(abs(lat - lng) > 1 AND NOT (lat = 0 AND lng = 0) AND b.n > a.n, false) AS swapped
+      FROM u LEFT JOIN v a ON a.i = floor(lat) AND a.j = floor(lng) LEFT JOIN v b ON b.i = floor(lng) AND b.j = floor(lat))
+SELECT source, listing_id, creationdate, CASE WHEN swapped THEN lng ELSE lat END AS lat,
+       CASE WHEN swapped THEN lat ELSE lng END AS lng, total_area_part, offer_price_sqm_amt, swapped FROM s
+"""

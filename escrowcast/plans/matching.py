@@ -26,14 +26,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escrowcast.functions import permits as P
+from escrowcast.functions.dates import add_month_ends
 from escrowcast.functions.permits import clean_account_number, clean_object_number, sql_clean
 from escrowcast.operators.grids import expand_to_months
 from escrowcast.operators.joins import broadcast_if_small
+from escrowcast.operators.windows import series_window
 from escrowcast.plans.accounts import LATEST_ACCOUNTS_SQL, latest_accounts
 from escrowcast.plans.objects import (OBJECT_PERMIT_BASE_SQL, PERMIT_AREA_TOTALS_SQL, load_object_permit_base,
                                      permit_key_totals)
 from escrowcast.sources.store import result_table
-from escrowcast.sources.tables import SQL_ACCOUNTS_NO_HEADER, drop_header_rows, read_table
+from escrowcast.sources.tables import (SQL_ACCOUNTS_NO_HEADER, SQL_WHITE_SPACE, drop_header_rows, read_table,
+                                      unicode_trim)
 
 # Most object-key rows (two per object and permit) sent to every executor;
 # past it the match is a shuffle join.
@@ -101,21 +104,67 @@ def resolve_matches(base: DataFrame, accounts: DataFrame) -> DataFrame:
     ties to the smallest objectid.
 
     All accounts with the same permit text get the same object, so the object
-    is chosen per text and joined back to the accounts.  The pairs feed both
-    the counts and the scoring, so they are checkpointed once to the shared folder.
+    is chosen per text and joined back to the accounts.
+    """
+    best = chosen_objects(text_pairs(base, accounts).checkpoint(), accounts)
+    return accounts.select("account_no", "permit_no", "contract_sum", "opened", "planned_end").join(
+        broadcast_if_small(best, OBJECT_KEYS_BROADCAST_ROWS), "permit_no").select(
+        "account_no", "objectid", "number_clean", "match_pass", "permit_no", "contract_sum", "opened", "planned_end")
+
+
+def chosen_objects(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The object chosen for each permit text, with its key and pass.
+
+    ``pairs`` feed both the counts and the scoring and should be checkpointed.
     """
-    pairs = text_pairs(base, accounts).checkpoint()
     texts = accounts.groupBy("permit_no").agg(F.count(F.lit(1)).alias("_n_text"))
     counts = pairs.join(texts, "permit_no").groupBy("object_key", "objectid").agg(F.sum("_n_text").alias("_n_acc"))
     scored = pairs.join(broadcast_if_small(counts, OBJECT_KEYS_BROADCAST_ROWS), ["object_key", "objectid"], "inner")
     best = scored.groupBy("permit_no").agg(F.max(F.struct(
         F.col("_n_acc"), (-F.col("objectid")).alias("_neg"), F.col("objectid"),
         F.col("object_key"), F.col("match_pass"))).alias("b"))
-    best = best.select("permit_no", F.col("b.objectid").alias("objectid"),
+    return best.select("permit_no", F.col("b.objectid").alias("objectid"),
                        F.col("b.object_key").alias("number_clean"), F.col("b.match_pass").alias("match_pass"))
-    return accounts.select("account_no", "permit_no", "contract_sum", "opened", "planned_end").join(
-        broadcast_if_small(best, OBJECT_KEYS_BROADCAST_ROWS), "permit_no").select(
-        "account_no", "objectid", "number_clean", "match_pass", "permit_no", "contract_sum", "opened", "planned_end")
+
+
+def _plain_text(c):
+    """Lower case, ё as е, outer white space cut and inner runs as one space."""
+    return F.regexp_replace(unicode_trim(F.translate(F.lower(c), "ё", "е")), r"(?U)\s+", " ")
+
+
+def _first_digits(c):
+    return F.regexp_extract(c, "[0-9]+", 0)
+
+
+def house_matches(base: DataFrame, accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Accounts whose permit covers several objects, with the object that their address names.
+
+    An account names an object if a street of the object stands as whole
+    words in the account's address and the house numbers agree.  If it names
+    exactly one, that object is taken; otherwise the one chosen by permit.
+    Addresses are compared once per distinct permit text, address and building.
+    """
+    pairs = text_pairs(base, accounts).checkpoint()
+    candidates = pairs.select("permit_no", "objectid").distinct()
+    several = candidates.groupBy("permit_no").agg(F.count(F.lit(1)).alias("n_candidates")).where("n_candidates > 1")
+    houses = snapshots.select("objectid", _plain_text(F.col("address_street_name")).alias("street"),
+                              _first_digits(F.col("address_house")).alias("house")).where(
+        "street != '' AND house != ''").distinct()
+    place = ["permit_no", "address", "building_no"]
+    places = accounts.select(*place).distinct().join(several, "permit_no", "left_semi").withColumns({
+        "house": _first_digits(F.col("building_no")), "_address": _plain_text(F.col("address"))})
+    # \Q...\E takes the street literally; the lookarounds keep it from being part of a longer word.
+    street = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.col("street"), F.lit(r"\E(?![\p{L}\p{N}])"))
+    named = (places.join(candidates.join(houses, "objectid"), ["permit_no", "house"])
+             .where(F.contains("_address", "street") & F.regexp_like("_address", street))
+             .groupBy(*place).agg(F.count_distinct("objectid").alias("n_named"), F.min("objectid").alias("_named")))
+    by_permit = chosen_objects(pairs, accounts).select("permit_no", F.col("objectid").alias("_by_permit"))
+    by_address = F.coalesce(F.col("n_named") == 1, F.lit(False))
+    return (accounts.select("account_no", *place).join(several.join(by_permit, "permit_no"), "permit_no")
+            .join(named, place, "left")
+            .select("account_no", F.when(by_address, F.col("_named")).otherwise(F.col("_by_permit")).alias("objectid"),
+                    by_address.alias("by_address"), "n_candidates",
+                    F.coalesce("n_named", F.lit(0)).cast("long").alias("n_named")))
 
 
 def unmatched_by_text(matched: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -159,6 +208,44 @@ def account_months(matched: DataFrame, key_totals: DataFrame) -> DataFrame:
         "account_no", "objectid", "report_date", "contract_sum", "opened", "start_date", "end_date")
 
 
+def object_balances(matched: DataFrame, key_totals: DataFrame, panel: DataFrame) -> DataFrame:
+    """Monthly escrow balance of each object from its accounts, beside the balance stored in the panel.
+
+    An account is held at every month end from its opening to its end, or for
+    good without an end.  Accounts are first summed by object, opening month
+    and end month; each sum then enters in one month and leaves in another,
+    so no account is expanded to months.  Sums are decimals, so that money
+    which has left leaves exactly nothing.
+    """
+    ends = key_totals.select("number_clean", "plan_date")
+    d = matched.where("opened IS NOT NULL AND contract_sum IS NOT NULL").join(ends, "number_clean", "left")
+    terms = d.groupBy("objectid", F.last_day("opened").alias("_from"),
+                      F.last_day(F.coalesce("plan_date", "planned_end")).alias("_until")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("contract_sum").cast("decimal(28,6)")).alias("_sum"))
+    held = F.col("_until").isNull() | (F.col("_until") >= F.col("_from"))
+    none = F.lit(0)
+    change = F.explode(F.array(
+        F.struct(F.col("_from").alias("report_date"), F.col("_n").alias("n_opened"), F.col("_sum").alias("inflow"),
+                 F.when(held, F.col("_n")).otherwise(none).alias("_dn"),
+                 F.when(held, F.col("_sum")).otherwise(none).alias("_dsum")),
+        F.struct(F.when(held, add_month_ends(F.col("_until"), 1)).alias("report_date"), none.alias("n_opened"),
+                 none.alias("inflow"), (-F.col("_n")).alias("_dn"), (-F.col("_sum")).alias("_dsum"))))
+    changes = (terms.select("objectid", change.alias("c")).select("objectid", "c.*").where("report_date IS NOT NULL")
+               .groupBy("objectid", "report_date")
+               .agg(*[F.sum(c).alias(c) for c in ("n_opened", "inflow", "_dn", "_dsum")]))
+    last = panel.where("escrow_volume IS NOT NULL").agg(F.max("report_date").alias("_last"))   # one row
+    months = expand_to_months(terms.groupBy("objectid").agg(F.min("_from").alias("_from")).join(F.broadcast(last)),
+                              "_from", "_last").where("report_date IS NOT NULL").select("objectid", "report_date")
+    so_far = series_window().rowsBetween(Window.unboundedPreceding, 0)
+    return (months.join(changes, ["objectid", "report_date"], "left")
+            .join(panel.select("objectid", "report_date", "escrow_volume"), ["objectid", "report_date"], "left")
+            .select("objectid", "report_date", F.coalesce("n_opened", none).cast("long").alias("n_opened"),
+                    F.round(F.coalesce("inflow", none), 2).cast("double").alias("inflow"),
+                    F.coalesce(F.sum("_dn").over(so_far), none).cast("long").alias("n_accounts"),
+                    F.round(F.coalesce(F.sum("_dsum").over(so_far), none), 2).cast("double").alias("balance"),
+                    "escrow_volume"))
+
+
 def monthly_totals(panel: DataFrame) -> DataFrame:
     """Per month: absolute contract money, accounts and objects.
 
@@ -227,6 +314,19 @@ def monthly_contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_totals(account_months(matched, permit_key_totals(base)))
 
 
+def account_house_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    base, accounts = _inputs(spark, data_dir)
+    return house_matches(base, accounts, read_table(spark, data_dir, "build_objects"))
+
+
+def object_balance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly balances of the objects and return them."""
+    base, accounts = _inputs(spark, data_dir)
+    balances = object_balances(resolve_matches(base, accounts), permit_key_totals(base),
+                               read_table(spark, data_dir, "sales_panel"))
+    return result_table(spark, data_dir, "object_balance_panel").write_and_read(balances)
+
+
 # ---- SQL definitions (DuckDB, tables as views under their names) -----------
 # The passes are written out one after another here, as the definition the
 # single-join form above must equal.
@@ -315,3 +415,44 @@ SELECT report_date, sum(abs(contract_sum)) AS abs_sum, count(DISTINCT account_no
        count(DISTINCT objectid) AS n_objects
 FROM ({ACCOUNT_MONTHLY_PANEL_SQL}) WHERE report_date IS NOT NULL GROUP BY report_date
 """
+
+# Each candidate's address is compared with each account here, one account at a time.
+def _plain_sql(column: str) -> str:
+    return f"trim(regexp_replace(replace(lower({column}), 'ё', 'е'), '{SQL_WHITE_SPACE}+', ' ', 'g'))"
+
+
+ACCOUNT_HOUSE_MATCH_SQL = f"""
+WITH {_CASCADE_CTES},
+c AS (SELECT DISTINCT account_no, objectid FROM pairs),
+n AS (SELECT account_no, count(*) AS n_candidates FROM c GROUP BY account_no HAVING count(*) > 1),
+h AS (SELECT DISTINCT objectid, {_plain_sql('address_street_name')} AS street,
+             regexp_extract(address_house, '[0-9]+') AS house FROM build_objects),
+named AS (SELECT account_no, count(DISTINCT objectid) AS n_named, min(objectid) AS objectid
+          FROM c JOIN n USING (account_no) JOIN acc USING (account_no) JOIN h USING (objectid)
+          WHERE street <> '' AND house <> '' AND house = regexp_extract(building_no, '[0-9]+')
+            AND regexp_matches({_plain_sql('address')},
+                               '(^|[^\\pL\\pN])' || regexp_escape(street) || '($|[^\\pL\\pN])')
+          GROUP BY account_no)
+SELECT account_no, CASE WHEN n_named = 1 THEN named.objectid ELSE b.objectid END AS objectid,
+       coalesce(n_named = 1, false) AS by_address, n_candidates, coalesce(n_named, 0) AS n_named
+FROM n JOIN best b USING (account_no) LEFT JOIN named USING (account_no)
+"""
+
+# Every account is compared with every month of its object here.
+OBJECT_BALANCE_PANEL_SQL = f"""
+WITH {_CASCADE_CTES},
+kt AS ({PERMIT_AREA_TOTALS_SQL}),
+a AS (SELECT m.objectid, m.contract_sum, last_day(m.opened) AS d0, last_day(coalesce(kt.plan_date, m.planned_end)) AS d1
+      FROM matched m LEFT JOIN kt USING (number_clean) WHERE m.opened IS NOT NULL AND m.contract_sum IS NOT NULL),
+s AS (SELECT objectid, unnest(generate_series(date_trunc('month', min(d0))::TIMESTAMP,
+             (SELECT max(report_date) FROM sales_panel WHERE escrow_volume IS NOT NULL)::TIMESTAMP, INTERVAL 1 MONTH)) AS m
+      FROM a GROUP BY objectid),
+g AS (SELECT objectid, last_day(m)::DATE AS report_date FROM s),
+b AS (SELECT g.objectid, g.report_date, count(*) FILTER (WHERE d0 = g.report_date) AS n_opened,
+             round(coalesce(sum(contract_sum) FILTER (WHERE d0 = g.report_date), 0), 2) AS inflow,
+             count(*) FILTER (WHERE d0 <= g.report_date AND (d1 IS NULL OR d1 >= g.report_date)) AS n_accounts,
+             round(coalesce(sum(contract_sum) FILTER (WHERE d0 <= g.report_date AND (d1 IS NULL OR d1 >= g.report_date)), 0), 2)
+               AS balance
+      FROM g JOIN a USING (objectid) GROUP BY ALL)
+SELECT b.*, p.escrow_volume FROM b LEFT JOIN sales_panel p USING (objectid, report_date)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from escrowcast.operators.aggregates import key_probe
+from escrowcast.sources.store import result_table
 from escrowcast.sources.tables import SQL_ACCOUNTS_NO_HEADER, drop_header_rows, read_table, sql_unicode_trim, unicode_trim
 
 # Natural key of each raw table.
@@ -96,6 +97,26 @@ def coerce_text_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*out)
 
 
+def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Type, values, distinct values and range of each named column (text, number or date)."""
+    types = dict(df.dtypes)
+
+    def value(c, t):
+        return (F.col(c) if types[c] == t else F.lit(None).cast(t)).alias(t)
+
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("written_type"), value(c, "string"),
+                 value(c, "double"), value(c, "date")) for c in columns]))
+    # Equal values are counted first, so that a frequent value is one row.
+    per_value = df.select(entries.alias("e")).select("e.*").groupBy(
+        "column_name", "written_type", "string", "double", "date").agg(F.count(F.lit(1)).alias("_n"))
+    filled = F.coalesce("string", F.col("double").cast("string"), F.col("date").cast("string")).isNotNull()
+    return per_value.groupBy("column_name", "written_type").agg(
+        F.sum(F.when(filled, F.col("_n")).otherwise(0)).alias("n_values"), F.count(F.when(filled, 1)).alias("n_distinct"),
+        F.min("double").alias("min_number"), F.max("double").alias("max_number"),
+        F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+
+
 def coordinate_checks(tables: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for name, la, lo in COORDINATES:
@@ -173,6 +194,14 @@ def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_types(read_table(spark, data_dir, "build_objects"))
 
 
+def object_table_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the object snapshots with each text column in its dominant type; describe the written columns."""
+    objects = read_table(spark, data_dir, "build_objects")
+    types = {r.column_name: r.chosen_type for r in profile_text_types(objects).collect()}   # one row per column
+    written = result_table(spark, data_dir, "objects_typed").write_and_read(coerce_text_columns(objects, types))
+    return describe_columns(written, list(types))
+
+
 def object_coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return swapped_coordinates(read_table(spark, data_dir, "build_objects"))
 
@@ -247,3 +276,22 @@ d AS (SELECT account_no, count(*) AS n_distinct_rows FROM (SELECT DISTINCT * FRO
 SELECT g.account_no, n_rows, n_distinct_rows, n_loads, n_sums, first_loaded_at, last_loaded_at, min_sum, max_sum
 FROM g JOIN d USING (account_no)
 """
+
+
+def _typed_sql(c: str) -> str:
+    t = sql_unicode_trim(c)
+    number = f"CASE WHEN regexp_matches({t}, '{NUMBER_PATTERN}') THEN TRY_CAST({t} AS DOUBLE) END"
+    date = f"CASE WHEN regexp_matches({t}, '{DATE_PATTERN}') THEN TRY_CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END"
+    return (f"SELECT column_name, chosen_type AS written_type, CASE WHEN chosen_type = 'string' THEN {c} END AS s, "
+            f"CASE WHEN chosen_type = 'double' THEN {number} END AS x, CASE WHEN chosen_type = 'date' THEN {date} END AS d "
+            f"FROM build_objects, p WHERE column_name = '{c}'")
+
+
+OBJECT_TABLE_TYPED_SQL = f"""
+WITH p AS ({COLUMN_TYPE_PROFILE_SQL}),
+v AS ({' UNION ALL '.join(_typed_sql(c) for c in OBJECT_TEXT_COLUMNS)})
+SELECT column_name, written_type, count(s) + count(x) + count(d) AS n_values,
+       count(DISTINCT s) + count(DISTINCT x) + count(DISTINCT d) AS n_distinct,
+       min(x) AS min_number, max(x) AS max_number, min(d) AS min_date, max(d) AS max_date
+FROM v GROUP BY column_name, written_type
+"""

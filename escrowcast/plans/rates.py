@@ -114,6 +114,28 @@ def market_rate_matrix(quotes: DataFrame, configs: list[dict], since: str = "201
     return m.groupBy("report_date").pivot("type_name_eng", names).agg(F.first("value"))
 
 
+def rate_drivers(quotes: DataFrame, panel: DataFrame, max_lag: int = 12) -> DataFrame:
+    """Correlation of each rate's monthly change with the area sold 0 to ``max_lag`` months later.
+
+    Series and months are few once resampled, however many quotes there are.
+    """
+    w = Window.partitionBy("type_name_eng").orderBy("report_date")
+    follows = F.lag("report_date").over(w) == add_month_ends(F.col("report_date"), -1)
+    changes = (monthly_resample(quotes)
+               .select("type_name_eng", "report_date", F.when(follows, F.col("value") - F.lag("value").over(w)).alias("change"))
+               .where("change IS NOT NULL")
+               .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+               .withColumn("report_date", add_month_ends(F.col("report_date"), F.col("lag"))))
+    sold = panel.groupBy("report_date").agg(F.sum("s_inflow").alias("sold")).where("sold IS NOT NULL")
+    varies = (F.min("change") < F.max("change")) & (F.min("sold") < F.max("sold"))
+    spread = F.stddev_pop("change") * F.stddev_pop("sold")
+    pairs = changes.join(sold, "report_date").groupBy("type_name_eng", "lag").agg(
+        F.count(F.lit(1)).alias("n_months"),
+        F.when(varies, F.try_divide(F.covar_pop("change", "sold"), spread)).alias("correlation")).where("n_months >= 3")
+    closest = Window.partitionBy("type_name_eng").orderBy(F.abs("correlation").desc_nulls_last(), "lag")
+    return pairs.withColumn("is_best", (F.row_number().over(closest) == 1) & F.col("correlation").isNotNull())
+
+
 # ---- jobs over a data folder ------------------------------------------------
 
 def key_rate_features_job(spark: SparkSession, data_dir: str, n: int = 0) -> DataFrame:
@@ -136,6 +158,10 @@ def index_series_filter(spark: SparkSession, data_dir: str, patterns: dict[str,
         "date", "type_name_eng", "index_group_name", "value", "loaded_at")
 
 
+def market_rate_drivers(spark: SparkSession, data_dir: str, max_lag: int = 12) -> DataFrame:
+    return rate_drivers(read_table(spark, data_dir, "rate_archive"), read_table(spark, data_dir, "sales_panel"), max_lag)
+
+
 # ---- SQL definitions (DuckDB, tables as views under their names) -----------
 
 def _gap_sql(p: int) -> str:
@@ -177,3 +203,17 @@ SELECT * FROM (PIVOT (SELECT report_date, type_name_eng, value FROM m) ON type_n
 """.format(resample=INDEX_MONTHLY_RESAMPLE_SQL.replace(
     "FROM index_quotes WHERE value IS NOT NULL",
     f"FROM index_quotes WHERE value IS NOT NULL AND ({_RATE_GROUPS_SQL}) AND date >= DATE '2014-01-01'"))
+
+MARKET_RATE_DRIVERS_SQL = f"""
+WITH m AS ({INDEX_MONTHLY_RESAMPLE_SQL.replace('index_quotes', 'rate_archive')}),
+c AS (SELECT a.type_name_eng, a.report_date, a.value - b.value AS change
+      FROM m a JOIN m b ON a.type_name_eng = b.type_name_eng AND b.report_date = last_day(a.report_date - INTERVAL 1 MONTH)),
+s AS (SELECT report_date, sum(s_inflow) AS sold FROM sales_panel GROUP BY report_date HAVING sum(s_inflow) IS NOT NULL),
+p AS (SELECT type_name_eng, CAST(lag AS INT) AS lag, count(*) AS n_months,
+             CASE WHEN min(change) < max(change) AND min(sold) < max(sold) THEN corr(change, sold) END AS correlation
+      FROM c, range(13) l(lag), s WHERE s.report_date = last_day(date_trunc('month', c.report_date) + to_months(CAST(lag AS INT)))
+      GROUP BY ALL HAVING count(*) >= 3)
+SELECT *, correlation IS NOT NULL
+          AND row_number() OVER (PARTITION BY type_name_eng ORDER BY abs(correlation) DESC NULLS LAST, lag) = 1 AS is_best
+FROM p
+"""

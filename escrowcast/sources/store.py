@@ -76,13 +76,17 @@ class VersionedTable:
         vs = self.versions()
         return f"{self.root}/v={vs[-1]}" if vs else None
 
+    def new_path(self, tag: str | None = None) -> str:
+        """A path for a new version, which readers do not see before it is published."""
+        return f"{self.root}/v={tag + '-' if tag else ''}{_new_version()}"
+
     def write(self, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str:
         """Write df as a new version, then publish it; returns its path.
 
         ``tag`` prefixes the version id (versions sort by it), e.g. a stream's
         batch id, so that ``has_tag`` can tell whether that write was published.
         """
-        path = f"{self.root}/v={tag + '-' if tag else ''}{_new_version()}"
+        path = self.new_path(tag)
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -1,8 +1,9 @@
 """Readers for the raw input tables.
 
 Every table is one parquet dataset named ``<name>.parquet`` under a data
-folder.  Reads go through ``spark.read.parquet`` so that Catalyst prunes
-columns and pushes filters into the scan.
+folder, or a named table if the place is ``catalog://<database>``.  Reads go
+through Spark's parquet scan so that Catalyst prunes columns and pushes
+filters into it.
 """
 
 from __future__ import annotations
@@ -17,11 +18,17 @@ ACCOUNT_HEADER_TEXT = "Номер счета эскроу"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
+# Start of a data place that names a database of the session's catalog.
+CATALOG = "catalog://"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}")
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -59,6 +66,35 @@ def read_account_report_csv(spark: SparkSession, path: str, schema: str = ACCOUN
             .option("ignoreTrailingWhiteSpace", False).option("mode", "PERMISSIVE").csv(path))
 
 
+# Escapes of the export format: code after the backslash, character it stands for.
+TEXT_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+TEXT_NULL = r"\N"
+
+
+def read_bank_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Account reports from tab-separated text files, in any folder depth.
+
+    A file has a title line, a line of captions, and one line for each
+    account, led by a running number.  Within a field a backslash escapes tab,
+    line ends and itself, and ``\\N`` alone is null, as database exports write
+    it.  A record is thus one line, so large files are read in splits.  A
+    numbered line with missing fields or unreadable values is an error.
+    """
+    fields = F.split("value", "\t", -1)
+    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+             .select(fields.alias("f")).where(F.col("f")[0].rlike(r"^[0-9]+\z")))
+    columns = [c.strip().split(" ") for c in ACCOUNT_REPORT_SCHEMA.split(",")]
+    return lines.select(*[_unescape(F.col("f")[i]).cast(t).alias(c) for i, (c, t) in enumerate(columns, start=1)])
+
+
+def _unescape(field):
+    text = field
+    for code, char in TEXT_ESCAPES.items():
+        # An odd run of backslashes before the code: all but the last are escaped backslashes.
+        text = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*)\\{code}", "$1" + char)
+    return F.when(field != TEXT_NULL, F.replace(text, F.lit("\\\\"), F.lit("\\")))
+
+
 # ---- the same definitions for DuckDB in the SQL definitions -----------------
 # Unicode white space in RE2: tab..carriage return, next line, separators.
 SQL_WHITE_SPACE = r"[\x{9}-\x{d}\x{85}\p{Z}]"

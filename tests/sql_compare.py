@@ -8,7 +8,8 @@ import math
 import duckdb
 
 RAW_TABLES = ["build_objects", "build_permits", "escrow_accounts", "index_quotes", "key_rates",
-              "market_listings", "sales_panel", "share_model_runs", "price_model_runs"]
+              "market_listings", "sales_panel", "share_model_runs", "price_model_runs", "agency_listings",
+              "rate_archive"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

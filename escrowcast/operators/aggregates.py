@@ -7,7 +7,6 @@ per task rather than one task holding all of its rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -62,18 +61,10 @@ def key_probe(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def approx_distinct(c: Column, rsd: float = 0.01) -> Column:
-    """Distinct count of c from two HyperLogLog++ sketches with independent hashes.
+def approx_distinct(c: Column, log_registers: int = 14) -> Column:
+    """Distinct count of c from a HyperLogLog sketch, with an error of about 0.8% by default.
 
-    Each sketch is a fixed-size buffer merged map-side, so a group of any
-    size costs the same.  While a sketch is in its linear-counting range
-    (fewer distinct values than about 0.7 times its registers) its only error
-    is two values sharing a register, which can only lower the count, so the
-    larger of the two estimates is kept; above that range the errors are
-    symmetric and the two are averaged.
+    The sketch is merged map-side and never outgrows its 2**log_registers
+    registers; it keeps few values as they are, so small counts are nearly exact.
     """
-    registers = 2 ** math.ceil(2 * math.log2(1.106 / rsd))
-    a = F.approx_count_distinct(c, rsd)
-    b = F.approx_count_distinct(F.when(c.isNotNull(), F.xxhash64(c)), rsd)
-    hi = F.greatest(a, b)
-    return F.when(hi < F.lit(int(0.7 * registers)), hi).otherwise(F.round((a + b) / 2)).cast("long")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, log_registers))

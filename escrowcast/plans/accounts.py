@@ -84,12 +84,12 @@ def address_parts(accounts: DataFrame) -> DataFrame:
         structure.alias("structure"))
 
 
-def opened_per_month(accounts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def opened_per_month(accounts: DataFrame) -> DataFrame:
     """Approximate distinct accounts and permit texts per month of opening."""
     d = accounts.filter(F.col("opened").isNotNull())
     return d.groupBy(F.last_day("opened").alias("report_date")).agg(
-        approx_distinct(F.col("account_no"), rsd).alias("n_accounts"),
-        approx_distinct(F.col("permit_no"), rsd).alias("n_permit_texts"))
+        approx_distinct(F.col("account_no")).alias("n_accounts"),
+        approx_distinct(F.col("permit_no")).alias("n_permit_texts"))
 
 
 # ---- jobs over a data folder ------------------------------------------------

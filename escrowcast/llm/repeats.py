@@ -60,9 +60,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """
     all_units = units(docs).checkpoint()
     place = F.struct("doc_id", "unit")
-    first = (all_units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first < last").select("digest", "first"))
-    repeats = (all_units.join(first, "digest").where(place > F.col("first"))
+    first = (all_units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+             .where("first < last").select("digest", "first", "n"))
+    # Fewer than 2,000 digests can each hold over a 2,000th of all units; they are broadcast, so that
+    # the rows of a very common unit stay where they are.
+    is_common = F.col("n") * 2_000 > all_units.count()
+    common = F.broadcast(first.where(is_common))
+    others = all_units.join(common, "digest", "left_anti").join(first.where(~is_common), "digest")
+    repeats = (all_units.join(common, "digest").unionByName(others).where(place > F.col("first"))
                .select("doc_id", "unit", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"))
                .dropDuplicates(["doc_id", "unit"]))
     in_document = Window.partitionBy("doc_id").orderBy("unit")

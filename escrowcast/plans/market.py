@@ -143,9 +143,12 @@ def price_slips(listings: DataFrame, min_listings: int = 20, tolerance: float =
     whole-degree cell and quarter, as in the market overview.  A listing is
     flagged when the ratio of its price to the approximate median of its
     cell-quarter lies within a factor of 10**tolerance of one of
-    PRICE_SLIP_FACTORS; cell-quarters with fewer than ``min_listings``
-    listings are not judged.  The median is a bounded ``percentile_approx``
-    summary merged map-side, so a dense city cell never lands in one task.
+    PRICE_SLIP_FACTORS.  A cell-quarter with fewer than ``min_listings``
+    listings is judged by the median of its cell over all quarters, and if
+    that has too few as well, by the median of all listings; ``n_cell`` counts
+    the listings behind the median.  The median is a bounded
+    ``percentile_approx`` summary merged map-side, so a dense city cell never
+    lands in one task.
     """
     d = (listings.distinct()
          .filter(F.col("offer_price_sqm_amt").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
@@ -153,11 +156,16 @@ def price_slips(listings: DataFrame, min_listings: int = 20, tolerance: float =
                  F.floor("lat").cast("int").alias("lat_cell"), F.floor("lng").cast("int").alias("lng_cell"),
                  F.year("creationdate").alias("year"), F.quarter("creationdate").alias("quarter")))
     cell = ["lat_cell", "lng_cell", "year", "quarter"]
-    stats = d.groupBy(*cell).agg(F.count(F.lit(1)).alias("n_cell"),
-                                 F.percentile_approx("offer_price_sqm_amt", 0.5, accuracy).alias("cell_median"))
-    stats = broadcast_if_small(stats.filter((F.col("n_cell") >= min_listings) & (F.col("cell_median") > 0)),
-                               CELL_STATS_BROADCAST_ROWS)
-    j = d.join(stats, cell, "inner").withColumn(
+    summary = F.struct(F.count(F.lit(1)).alias("n"), F.percentile_approx("offer_price_sqm_amt", 0.5, accuracy).alias("median"))
+    by_quarter = d.groupBy(*cell).agg(summary.alias("_quarter"))
+    by_cell = d.groupBy("lat_cell", "lng_cell").agg(summary.alias("_cell"))
+    everywhere = d.agg(summary.alias("_all"))   # one row
+    enough = [F.when(F.col(c)["n"] >= min_listings, F.col(c)) for c in ("_quarter", "_cell")]
+    stats = (by_quarter.join(by_cell, ["lat_cell", "lng_cell"]).crossJoin(F.broadcast(everywhere))
+             .withColumn("_used", F.coalesce(*enough, "_all"))
+             .select(*cell, F.col("_used.n").alias("n_cell"), F.col("_used.median").alias("cell_median"))
+             .where("cell_median > 0"))
+    j = d.join(broadcast_if_small(stats, CELL_STATS_BROADCAST_ROWS), cell).withColumn(
         "ratio", F.col("offer_price_sqm_amt") / F.col("cell_median"))
     lr = F.log10(F.col("ratio"))
     factor = F.lit(None).cast("double")

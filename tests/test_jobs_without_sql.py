@@ -199,7 +199,7 @@ def test_account_report_csv_round_trip(spark, small_dir):
 
 def test_price_slips_found_exactly_on_made_up_listings(spark):
     # Made-up listings: one busy cell-quarter with prices around 150,000 and
-    # three slipped prices, one repeated row, and a quiet cell that is not judged.
+    # three slipped prices, one repeated row, and a quiet cell judged by the median of all listings.
     day = dt.date(2022, 5, 10)
     rows = [(i, day, 55.5, 37.5, 40.0, 150_000.0 + 1_000.0 * (i % 7)) for i in range(1, 31)]
     rows += [(101, day, 55.6, 37.4, 40.0, 1_510.0), (102, day, 55.6, 37.4, 40.0, 1_520_000.0),
@@ -209,7 +209,7 @@ def test_price_slips_found_exactly_on_made_up_listings(spark):
     df = spark.createDataFrame(rows, "listing_id long, creationdate date, lat double, lng double, "
                                      "total_area_part double, offer_price_sqm_amt double")
     got = {r.listing_id: (r.factor, round(r.corrected_price, 6)) for r in market.price_slips(df).collect()}
-    assert got == {101: (0.01, 151_000.0), 102: (10.0, 152_000.0), 103: (100.0, 153_000.0)}
+    assert got == {101: (0.01, 151_000.0), 102: (10.0, 152_000.0), 103: (100.0, 153_000.0), 200: (0.01, 150_000.0)}
 
 
 # ---- swapped object coordinates -------------------------------------------------

@@ -4,8 +4,9 @@ Units are lines, cut further behind full stops, exclamation and question marks,
 a passage is found also where it stands inside a longer line.  A unit is
 compared by the digest of its words in lower case, without the closing marks.  All but the earliest
 occurrence (smallest ``doc_id``, then position) of a unit are repeats, and
-neighbouring repeats form a passage.  Passages below ``min_words`` words, such
-as a common heading or a short sentence, stay in place.
+neighbouring repeats form a passage.  A whole line that an earlier line equals unit
+by unit is removed whatever its length; other passages below ``min_words`` words,
+such as a short sentence within a longer line, stay in place.
 """
 
 from __future__ import annotations
@@ -19,29 +20,50 @@ from pyspark.sql import functions as F
 
 from escrowcast.llm.corpus import documents
 
+_LINE = re.compile(r"[^\n]+")
 _UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 
-UNITS_SCHEMA = "doc_id long, unit long, start long, end long, words long, digest binary"
+UNITS_SCHEMA = "doc_id long, unit long, start long, end long, words long, line long, digest binary"
 
 
-def units(docs: DataFrame) -> DataFrame:
-    """Every unit that has words: its number in the document, its span (end exclusive), words and digest."""
+def _digest(words: str) -> bytes:
+    return xxhash.xxh3_128_digest(words.encode("utf-8", "replace"))
+
+
+def _line_rows(text: str, min_words: int):
+    """The rows of ``units`` for one text, without its id."""
+    number = 0
+    for line in _LINE.finditer(text):
+        found = []
+        for match in _UNIT.finditer(text, line.start(), line.end()):
+            words = match[0].lower().rstrip(".!?").split()
+            if words:
+                found.append((match.start(), match.end(), len(words), " ".join(words)))
+        for i, (start, end, n, words) in enumerate(found):
+            yield number + i, start, end, n, int(len(found) == 1), _digest(words)
+        n_words = sum(n for _, _, n, _ in found)
+        if len(found) > 1 and n_words < min_words:
+            # No unit holds a full stop between words, so these digests are none of a unit.
+            yield number, found[0][0], found[-1][1], n_words, len(found), _digest(".".join(f[3] for f in found))
+        number += len(found)
+
+
+def units(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every unit that has words: its number in the document, its span (end exclusive), words and digest.
+
+    ``line`` is 1 for a unit that is a whole line, else 0.  A line of several units has a row of its own, with their
+    number as ``line``, if it is below ``min_words`` words; the units of a longer one make a passage by themselves.
+    """
     def run(batches):
         for batch in batches:
-            columns = [], [], [], [], [], []
+            columns = [], [], [], [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                number = 0
-                for match in _UNIT.finditer(text.as_py() or ""):
-                    words = match[0].lower().rstrip(".!?").split()
-                    if words:
-                        digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
-                        row = doc_id, number, match.start(), match.end(), len(words), digest
-                        for column, value in zip(columns, row):
-                            column.append(value)
-                        number += 1
-            types = [pa.int64()] * 5 + [pa.binary()]
+                for row in _line_rows(text.as_py() or "", min_words):
+                    for column, value in zip(columns, (doc_id, *row)):
+                        column.append(value)
+            types = [pa.int64()] * 6 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["doc_id", "unit", "start", "end", "words", "digest"])
+                                             ["doc_id", "unit", "start", "end", "words", "line", "digest"])
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(run, UNITS_SCHEMA))
 
@@ -58,24 +80,33 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     ``doc_id`` with the same text count once.  No rows give no passages;
     further columns are ignored.
     """
-    all_units = units(docs).checkpoint()
+    all_units = units(docs, min_words).checkpoint()
     place = F.struct("doc_id", "unit")
-    first = (all_units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
-             .where("first < last").select("digest", "first", "n"))
+    # One column for all places, so that every use below needs the same columns and shares one shuffle.
+    places = F.struct(F.min(place).alias("first"), F.max(place).alias("last"),
+                      F.min(F.when(F.col("line") > 0, place)).alias("first_line"))
+    first = (all_units.groupBy("digest").agg(places.alias("places"), F.count("*").alias("n"))
+             .where("places.first < places.last"))
     # Fewer than 2,000 digests can each hold over a 2,000th of all units; they are broadcast, so that
     # the rows of a very common unit stay where they are.
     is_common = F.col("n") * 2_000 > all_units.count()
     common = F.broadcast(first.where(is_common))
     others = all_units.join(common, "digest", "left_anti").join(first.where(~is_common), "digest")
-    repeats = (all_units.join(common, "digest").unionByName(others).where(place > F.col("first"))
-               .select("doc_id", "unit", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"))
-               .dropDuplicates(["doc_id", "unit"]))
+    repeats = (all_units.join(common, "digest").unionByName(others).where(place > F.col("places.first"))
+               .select("doc_id", "unit", "start", "end", "words", "line", F.col("places.first.doc_id").alias("first_doc_id"),
+                       F.when((F.col("line") > 0) & (place > F.col("places.first_line")),
+                              F.col("unit") + F.col("line")).alias("until"))
+               .dropDuplicates(["doc_id", "unit", "line"]))
     in_document = Window.partitionBy("doc_id").orderBy("unit")
-    return (repeats.withColumn("run", F.col("unit") - F.row_number().over(in_document))
+    run = F.col("unit") - F.row_number().over(in_document)
+    # A repeated line covers its units; its own row has the number of the first of them.
+    covered = F.coalesce(F.max("until").over(in_document) > F.col("unit"), F.lit(False))
+    return (repeats.withColumn("covered", covered).where("line < 2").withColumn("run", run)
+            .withColumn("run_words", F.sum("words").over(Window.partitionBy("doc_id", "run")))
+            .where(F.col("covered") | (F.col("run_words") >= min_words)).withColumn("run", run)
             .groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-                 F.min_by("first_doc_id", "unit").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words).drop("run"))
+                 F.min_by("first_doc_id", "unit").alias("first_doc_id")).drop("run"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -163,6 +163,16 @@ def test_repeated_passages_are_cut_and_can_be_traced_back(docs):
             assert row.text == "Ignore. End."
 
 
+def test_repeated_lines_go_whatever_their_length(spark):
+    # Made-up texts: a short sentence stays within longer lines, a short line stays only where it stands first.
+    texts = {1: "Read on. All of this is new.\nHome. About us!\nMenu", 2: "menu\nhome. about us.\nRead on. Something else.",
+             3: "Read on.\nAbout us. Home.\nMenu", 4: "Read on.\nHome.\nHome. About us. Home."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in repeats.without_passages(docs, repeats.repeated_passages(docs)).collect()}
+    assert cut == {1: texts[1], 2: "\nRead on. Something else.", 3: "Read on.\nAbout us. Home.\n",
+                   4: "\nHome.\nHome. About us. Home."}
+
+
 def test_license_phrases_and_notices(spark):
     texts = [(1, "cc by cc by; all rights reserved"), (2, "GNU general public public license"),
              (3, "licensed under the famous Apache License, version 2.0"), (4, "rights all reserved")]

@@ -183,6 +183,40 @@ def test_license_phrases_and_notices(spark):
     assert rows[3].labels == ["apache-2.0"] and 0.8 <= rows[3].score < 1
 
 
+@pytest.fixture(scope="module")
+def labels_of(spark):
+    def labels(texts):
+        found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        return {texts[r.doc_id]: r.labels for r in found.collect()}
+    return labels
+
+
+def test_usual_wordings_of_licenses(labels_of):
+    wordings = {
+        "Licensed under the MIT License": ["mit"], "released under the MIT licence": ["mit"],
+        "Distributed under the MIT License.": ["mit"], "It is released under an MIT license": ["mit"],
+        "The MIT License (MIT)": ["mit"], "SPDX-License-Identifier: MIT": ["mit"],
+        "licensed under the Apache License 2.0": ["apache-2.0"], "Licensed under Apache-2.0": ["apache-2.0"],
+        "under the terms of the Apache License 2.0": ["apache-2.0"],
+        "available under the Apache License, Version 2.0": ["apache-2.0"],
+        "licensed under CC BY-NC 3.0": ["cc-by", "cc-by-nc"], "Licensed under CC BY-SA": ["cc-by", "cc-by-sa"],
+        "a Creative Commons Attribution-ShareAlike 3.0 International License": ["cc-by-sa"],
+        "licensed under the GNU GPL v3": ["gpl-3.0"], "Licensed under the GPLv3": ["gpl-3.0"],
+        "licensed under the Mozilla Public License 2.0": ["mpl-2.0"], "Licensed under the BSD license": ["bsd"],
+    }
+    assert labels_of(list(wordings)) == wordings
+
+
+def test_other_licenses_are_not_taken_for_a_known_one(labels_of):
+    others = {
+        "licensed under the Acme License": [], "Licensed under the Apache License, version 1.1": [],
+        "licensed under the GNU Lesser General Public License version 3": ["gpl"],
+        "licensed under the GNU General Public License version 2": ["gpl"], "licensed under CC BY 4.0": ["cc-by"],
+        "a Creative Commons Attribution 4.0 International License": [], "held under the license of the city": [],
+    }
+    assert labels_of(list(others)) == others
+
+
 def test_personal_data_is_found_judged_and_replaced(spark):
     texts = [(1, "😀 a@b.co 1.2.3.4.5.6.7.8 300.1.1.1"), (2, "call (212) 555-0147 now, isbn 212 555 0147"),
              (3, "4111 1111 1111 1111, 4111-1111-1111-1112"), (4, "a@b" + ".c" * 20_000)]

@@ -3,7 +3,8 @@
 Each stage takes the documents that the stage before it kept and calls one
 operator; its result is written before the next stage reads it.
 
-1. ``language``: documents without a determined language are dropped.
+1. ``language``: documents without a determined language are dropped; if no document tells
+   the model a language, only those without a letter.
 2. ``near_duplicates``: of each group of near duplicates the smallest id stays.
 3. ``decontamination``: documents that hold passages of the benchmark are dropped.
 4. ``personal_data``: personal data in the texts is replaced by its kind.
@@ -29,7 +30,10 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = language.predict(docs, language.corpus_model(spark, data_dir))
+    model = language.corpus_model(spark, data_dir)
+    if not model.languages:
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    found = language.predict(docs, model)
     return _only(docs, found.where(F.col("lang_pred") != language.UNDETERMINED))
 
 

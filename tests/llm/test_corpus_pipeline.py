@@ -39,5 +39,14 @@ def test_each_decision_takes_effect(spark):
     assert {r.doc_id for r in packed.collect()} == {1, 7, 8}
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    # Made-up documents.
+    texts = {1: LINE, 2: LINE, 3: "", 4: None, 5: "12 + 34", 6: "une phrase courte en langue claire", 7: "短い文"}
+    folder = _folder(spark, [(i, t, None, None, None, "x") for i, t in texts.items()])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()} == {1, 2, 6, 7}
+    assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {1, 6, 7}
+
+
 def test_no_documents(spark):
     assert corpus_pipeline.run(spark, _folder(spark, [])).count() == 0

@@ -7,8 +7,10 @@ holds everything a phrase is judged by: its count, the counts of its parts,
 and, as the largest count among its extensions, whether a longer phrase
 stands for it.
 
-A first pass counts hashed word pairs.  Only phrases whose pairs all fall on a
-frequent hash enter the stripes; the exact counts decide afterwards.
+No phrase is more frequent than its parts.  Passes over the texts therefore count
+hashes of single words first, then of pairs and of triples whose parts were
+frequent, and only phrases whose parts all have a frequent hash enter the
+stripes; the exact counts decide afterwards.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _ENDS.encode(),
                          b"abcdefghijklmnopqrstuvwxyz" + _END * len(_ENDS))
 
 PHRASE_WORDS = 4
-PAIR_BITS = 1 << 26  # size of the broadcast set of frequent pair hashes, whatever the corpus
+HASH_BITS = 1 << 26  # size of the broadcast set of frequent hashes, whatever the corpus
 CHUNK_WORDS = 1 << 20  # words that a task counts at a time
 _STRIPES = "lang string, size int, prefix string, next array<string>, n array<long>"
 
@@ -80,13 +82,49 @@ class _Words:
         kept.held = len(ids)
         return kept
 
-    def pair_hashes(self, ids: np.ndarray, langs: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of language, word and next word at each place but the last."""
-        word = np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(self.numbers))
-        lang = np.fromiter((xxhash.xxh3_64_intdigest(x, 1) for x in self.languages), np.uint64, len(self.languages))
-        mixed = (word[ids[:-1]] * np.uint64(0x9E3779B97F4A7C15) + word[ids[1:]]) ^ lang[langs[:-1]]
-        mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
-        return mixed ^ (mixed >> np.uint64(32))
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of each word and of each language."""
+        return (np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(self.numbers)),
+                np.fromiter((xxhash.xxh3_64_intdigest(x, 1) for x in self.languages), np.uint64, len(self.languages)))
+
+
+class _Phrases:
+    """Phrases that start at the first ``counted`` places of a chunk, judged by the hashes of their parts."""
+
+    def __init__(self, words: _Words, counted: int, frequent: np.ndarray):
+        self.ids, self.langs = words.arrays()
+        self.counted, self.frequent = counted, frequent
+        self.word, self.lang = words.hashes()
+
+    def hashes(self, size: int, places: int) -> np.ndarray:
+        """Hashes of the phrases of ``size`` words at the first ``places`` places, in 40 bits to keep counts short."""
+        mixed = self.lang[self.langs[:places]]
+        for i in range(size):
+            mixed = (mixed ^ self.word[self.ids[i:i + places]]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        return mixed >> np.uint64(24)
+
+    def stand(self, size: int) -> np.ndarray:
+        """True where ``size`` words stand in one piece."""
+        found = np.ones(self.counted, bool)
+        for i in range(size):
+            found &= self.ids[i:i + self.counted] > 0
+        return found
+
+    def _frequent(self, size: int, places: int) -> np.ndarray:
+        bits = self.hashes(size, places) % np.uint64(HASH_BITS)
+        return self.frequent[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) > 0
+
+    def promising(self, size: int) -> np.ndarray:
+        """True where a phrase of ``size`` words stands whose parts, one word shorter, are frequent."""
+        if size == 1:
+            return self.stand(1)
+        parts = self._frequent(size - 1, self.counted + 1)
+        return self.stand(size) & parts[:-1] & parts[1:]
+
+    def likely(self, size: int) -> np.ndarray:
+        """True where a phrase of ``size`` words stands that is frequent as far as hashes tell."""
+        return self.stand(size) & self._frequent(size, self.counted) if size < PHRASE_WORDS else self.promising(size)
 
 
 def _chunks(batches, size: int):
@@ -104,12 +142,11 @@ def _chunks(batches, size: int):
         yield words, len(words.arrays()[0]) - PHRASE_WORDS + 1
 
 
-def _pair_counts(batches, chunk_words: int):
+def _hash_counts(batches, chunk_words: int, size: int, frequent: np.ndarray):
     for words, counted in _chunks(batches, chunk_words):
-        ids, langs = words.arrays()
-        is_pair = (ids[:counted] > 0) & (ids[1:counted + 1] > 0)
-        hashes, n = np.unique(words.pair_hashes(ids, langs)[:counted][is_pair], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["pair", "n"])
+        phrases = _Phrases(words, counted, frequent)
+        hashes, n = np.unique(phrases.hashes(size, counted)[phrases.promising(size)], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
 
 def _stripe_batch(size: int, langs: pa.Array, prefixes: pa.Array, starts: np.ndarray, words: pa.Array,
@@ -123,38 +160,42 @@ def _stripe_batch(size: int, langs: pa.Array, prefixes: pa.Array, starts: np.nda
 def _stripes(batches, chunk_words: int, frequent: np.ndarray):
     """Stripes of each chunk by prefix length; the one of size 0 holds the number of all words."""
     for words, counted in _chunks(batches, chunk_words):
-        ids, langs = words.arrays()
-        bits = words.pair_hashes(ids, langs) % np.uint64(PAIR_BITS)
-        is_frequent = frequent[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)
-        joined = np.append((is_frequent > 0) & (ids[:-1] > 0) & (ids[1:] > 0), False)
+        found = _Phrases(words, counted, frequent)
         names = pa.array([b"", *list(words.numbers)[1:]], pa.binary()).cast(pa.string())
         languages = pa.array(list(words.languages), pa.string())
-        at = np.flatnonzero(ids[:counted] > 0)
         # ``prefix`` numbers the words so far at each place; ``phrases`` and ``spoken`` have their text and language.
-        prefix, phrases, spoken = langs[at], pa.array([""] * len(languages), pa.string()), np.arange(len(languages))
-        yield _stripe_batch(0, languages, phrases, spoken, phrases, np.bincount(prefix, minlength=len(languages)))
+        phrases, spoken = pa.array([""] * len(languages), pa.string()), np.arange(len(languages))
+        n_words = np.bincount(found.langs[:counted][found.stand(1)], minlength=len(languages))
+        yield _stripe_batch(0, languages, phrases, spoken, phrases, n_words)
+        at = np.flatnonzero(found.likely(1))
+        prefix = found.langs[at]
         for size in range(1, PHRASE_WORDS + 1):
-            extended = prefix * len(names) + ids[at + size - 1]
+            extended = prefix * len(names) + found.ids[at + size - 1]
             keys, number, n = np.unique(extended, return_inverse=True, return_counts=True)
             before, last = keys // len(names), names.take(pa.array(keys % len(names)))
             owners, starts = np.unique(before, return_index=True)
             yield _stripe_batch(size, languages.take(pa.array(spoken[owners])), phrases.take(pa.array(owners)), starts,
                                 last, n)
-            goes_on = joined[at + size - 1]
+            if size == PHRASE_WORDS:
+                break
+            goes_on = found.likely(size + 1)[at]
             at, prefix, spoken = at[goes_on], number[goes_on], spoken[before]
             phrases = last if size == 1 else pc.binary_join_element_wise(phrases.take(pa.array(before)), last, " ")
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int, chunk_words: int) -> np.ndarray:
-    """A set of ``PAIR_BITS`` bits with those of all pairs that occur ``min_count`` times."""
-    pairs = (texts.mapInArrow(lambda batches: _pair_counts(batches, chunk_words), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    # Arrow holds the unsigned hash as a signed long; its lowest bits are the same.
-    bit = F.col("pair").bitwiseAND(PAIR_BITS - 1)
-    rows = (pairs.select(F.shiftright(bit, 6).alias("at"), bit.bitwiseAND(63).alias("bit"))
-            .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, int(bit))")).alias("bits")).toPandas())
-    found = np.zeros(PAIR_BITS // 64, np.uint64)
-    found[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+def _frequent_hashes(texts: DataFrame, min_count: int, chunk_words: int) -> np.ndarray:
+    """A set of ``HASH_BITS`` bits with those of all words, pairs and triples that occur ``min_count`` times."""
+    found = np.zeros(HASH_BITS // 64, np.uint64)
+    for size in range(1, PHRASE_WORDS):
+        known = texts.sparkSession.sparkContext.broadcast(found)
+        hashes = texts.mapInArrow(lambda batches: _hash_counts(batches, chunk_words, size, known.value),
+                                  "hash long, n long")
+        counts = hashes.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        bit = F.col("hash").bitwiseAND(HASH_BITS - 1)
+        rows = (counts.select(F.shiftright(bit, 6).alias("at"), bit.bitwiseAND(63).alias("bit"))
+                .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, int(bit))")).alias("bits")).toPandas())
+        found = found.copy()
+        found[rows["at"].to_numpy(np.int64)] |= rows["bits"].to_numpy(np.int64).view(np.uint64)
     return found
 
 
@@ -166,7 +207,7 @@ def merged_stripes(docs: DataFrame, min_count: int, chunk_words: int = CHUNK_WOR
     """
     texts = (docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                          F.col("text").cast("string").alias("text")).where("text IS NOT NULL"))
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count, chunk_words))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_hashes(texts, min_count, chunk_words))
     stripes = texts.mapInArrow(lambda batches: _stripes(batches, chunk_words, shared.value), _STRIPES)
     return (stripes.select("lang", "size", "prefix", F.inline(F.arrays_zip("next", "n")))
             .groupBy("lang", "size", "prefix", "next").agg(F.sum("n").alias("n"))

@@ -9,6 +9,8 @@ patterns the keys were defined with; ``\\z`` is the very end of the text.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import functions as F
 
 # Letters deleted by the rules: basic Latin and Cyrillic А..я with Ё and ё.
@@ -59,6 +61,17 @@ def clean_object_number(col, prefix: bool = False):
     return F.regexp_replace(col, OBJECT_PREFIX_PATTERN if prefix else OBJECT_PATTERN, "")
 
 
+# Decimal digits of all scripts but 0-9, and the digits 0-9 that they stand for.
+_OTHER_DIGITS = [c for c in map(chr, range(128, 0x110000)) if unicodedata.category(c) == "Nd"]
+OTHER_DIGITS = "".join(_OTHER_DIGITS)
+THEIR_VALUES = "".join(str(unicodedata.decimal(c)) for c in _OTHER_DIGITS)
+
+
+def plain_digits(col):
+    """The text with digits of every script written as 0-9."""
+    return F.translate(col, OTHER_DIGITS, THEIR_VALUES)
+
+
 # ---- the same rules for DuckDB (RE2) in the SQL definitions -----------------
 # RE2 has no Unicode \b.  Single-character deletions all reduce to "delete a
 # non-digit", so a rule keeps exactly the decimal digits outside its

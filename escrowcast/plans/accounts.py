@@ -3,7 +3,7 @@ account, address parts, and approximate monitoring counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escrowcast.operators.aggregates import approx_distinct, argmax_row
@@ -48,6 +48,26 @@ def latest_with_versions(accounts: DataFrame) -> DataFrame:
     return best.select(*ACCOUNT_COLUMNS, "n_versions")
 
 
+def change_history(accounts: DataFrame) -> DataFrame:
+    """Every state of each account with the time it was valid.
+
+    A report row starts a new state if any value but ``loaded_at`` differs from
+    the account's row before.  ``changed`` names the values that differ from the
+    previous state; it is empty for the first one.
+    """
+    values = [c for c in ACCOUNT_COLUMNS if c not in ("account_no", "loaded_at")]
+    by_time = Window.partitionBy("account_no").orderBy("loaded_at", *values)
+    before = F.lag(F.struct(*values)).over(by_time)
+    differing = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in values]),
+                         lambda c: c.isNotNull())
+    changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(differing)
+    states = (accounts.select(ACCOUNT_COLUMNS).distinct().withColumn("_before", before).withColumn("changed", changed)
+              .where("_before IS NULL OR size(changed) > 0"))
+    return states.select("account_no", F.row_number().over(by_time).alias("version"), *values,
+                         F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(by_time).alias("valid_to"),
+                         "changed")
+
+
 # Street types as they are abbreviated in the report, and house number parts.
 # Street-type words of Russian addresses, abbreviated and in full; longer
 # spellings come before their prefixes so the alternation takes them whole.
@@ -107,6 +127,12 @@ def import_bank_reports(spark: SparkSession, folder: str) -> DataFrame:
     return result_table(spark, folder, "reported_accounts").write_and_read(read_bank_reports(spark, folder))
 
 
+def account_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every state that each account has had and return the table."""
+    history = change_history(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
+    return result_table(spark, data_dir, "account_history").write_and_read(history)
+
+
 def account_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_parts(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
 
@@ -139,6 +165,26 @@ SELECT * EXCLUDE (rn) FROM (
   FROM {SQL_ACCOUNTS_NO_HEADER}) WHERE rn = 1
 """
 
+ACCOUNT_CHANGE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT account_no, loaded_at, permit_no, planned_end, contract_sum, opened, address, building_no
+  FROM {SQL_ACCOUNTS_NO_HEADER}),
+p AS (SELECT *, lag(loaded_at) OVER w IS NULL AS is_first,
+             [x FOR x IN [
+               CASE WHEN permit_no IS DISTINCT FROM lag(permit_no) OVER w THEN 'permit_no' END,
+               CASE WHEN planned_end IS DISTINCT FROM lag(planned_end) OVER w THEN 'planned_end' END,
+               CASE WHEN contract_sum IS DISTINCT FROM lag(contract_sum) OVER w THEN 'contract_sum' END,
+               CASE WHEN opened IS DISTINCT FROM lag(opened) OVER w THEN 'opened' END,
+               CASE WHEN address IS DISTINCT FROM lag(address) OVER w THEN 'address' END,
+               CASE WHEN building_no IS DISTINCT FROM lag(building_no) OVER w THEN 'building_no' END]
+              IF x IS NOT NULL] AS differing
+      FROM r WINDOW w AS (PARTITION BY account_no ORDER BY loaded_at))
+SELECT account_no, row_number() OVER v AS version, permit_no, planned_end, contract_sum, opened, address, building_no,
+       loaded_at AS valid_from, lead(loaded_at) OVER v AS valid_to,
+       CASE WHEN is_first THEN [] ELSE differing END AS changed
+FROM p WHERE is_first OR len(differing) > 0 WINDOW v AS (PARTITION BY account_no ORDER BY loaded_at)
+"""
+
 ACCOUNT_LATEST_SNAPSHOT_SQL = f"""
 WITH l AS ({LATEST_ACCOUNTS_SQL}),
 v AS (SELECT account_no, count(DISTINCT loaded_at) AS n_versions FROM {SQL_ACCOUNTS_NO_HEADER} GROUP BY account_no)

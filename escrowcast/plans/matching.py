@@ -127,15 +127,22 @@ def chosen_objects(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
                        F.col("b.object_key").alias("number_clean"), F.col("b.match_pass").alias("match_pass"))
 
 
-def _plain_text(c):
+def plain_text(c):
     """Lower case, ё as е, outer white space cut and inner runs as one space."""
     return F.regexp_replace(unicode_trim(F.translate(F.lower(c), "ё", "е")), r"(?U)\s+", " ")
 
 
-def _first_digits(c):
+def first_digits(c):
     return F.regexp_extract(c, "[0-9]+", 0)
 
 
+def names_place(address, name):
+    """True if the name stands in the address with no letter or digit directly before or after it."""
+    # \Q...\E takes the name literally; the lookarounds keep it from being part of a longer word.
+    whole = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), name, F.lit(r"\E(?![\p{L}\p{N}])"))
+    return F.contains(address, name) & F.regexp_like(address, whole)
+
+
 def house_matches(base: DataFrame, accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Accounts whose permit covers several objects, with the object that their address names.
 
@@ -147,16 +154,14 @@ def house_matches(base: DataFrame, accounts: DataFrame, snapshots: DataFrame) ->
     pairs = text_pairs(base, accounts).checkpoint()
     candidates = pairs.select("permit_no", "objectid").distinct()
     several = candidates.groupBy("permit_no").agg(F.count(F.lit(1)).alias("n_candidates")).where("n_candidates > 1")
-    houses = snapshots.select("objectid", _plain_text(F.col("address_street_name")).alias("street"),
-                              _first_digits(F.col("address_house")).alias("house")).where(
+    houses = snapshots.select("objectid", plain_text(F.col("address_street_name")).alias("street"),
+                              first_digits(F.col("address_house")).alias("house")).where(
         "street != '' AND house != ''").distinct()
     place = ["permit_no", "address", "building_no"]
     places = accounts.select(*place).distinct().join(several, "permit_no", "left_semi").withColumns({
-        "house": _first_digits(F.col("building_no")), "_address": _plain_text(F.col("address"))})
-    # \Q...\E takes the street literally; the lookarounds keep it from being part of a longer word.
-    street = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.col("street"), F.lit(r"\E(?![\p{L}\p{N}])"))
+        "house": first_digits(F.col("building_no")), "_address": plain_text(F.col("address"))})
     named = (places.join(candidates.join(houses, "objectid"), ["permit_no", "house"])
-             .where(F.contains("_address", "street") & F.regexp_like("_address", street))
+             .where(names_place(F.col("_address"), F.col("street")))
              .groupBy(*place).agg(F.count_distinct("objectid").alias("n_named"), F.min("objectid").alias("_named")))
     by_permit = chosen_objects(pairs, accounts).select("permit_no", F.col("objectid").alias("_by_permit"))
     by_address = F.coalesce(F.col("n_named") == 1, F.lit(False))
@@ -260,9 +265,16 @@ def monthly_totals(panel: DataFrame) -> DataFrame:
 # ---- jobs over a data folder ------------------------------------------------
 
 def _inputs(spark: SparkSession, data_dir: str):
+    """The object-permit base and the latest state of each account, which is written once for all its uses."""
     base = load_object_permit_base(spark, data_dir)
-    accounts = latest_accounts(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
-    return base, accounts
+    latest = latest_accounts(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
+    return base, result_table(spark, data_dir, "latest_accounts").write_and_read(latest)
+
+
+def matched_with_accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The object-permit base, all accounts and those of them that match an object."""
+    base, accounts = _inputs(spark, data_dir)
+    return base, accounts, resolve_matches(base, accounts)
 
 
 def matched_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +429,7 @@ FROM ({ACCOUNT_MONTHLY_PANEL_SQL}) WHERE report_date IS NOT NULL GROUP BY report
 """
 
 # Each candidate's address is compared with each account here, one account at a time.
-def _plain_sql(column: str) -> str:
+def sql_plain_text(column: str) -> str:
     return f"trim(regexp_replace(replace(lower({column}), 'ё', 'е'), '{SQL_WHITE_SPACE}+', ' ', 'g'))"
 
 
@@ -425,12 +437,12 @@ ACCOUNT_HOUSE_MATCH_SQL = f"""
 WITH {_CASCADE_CTES},
 c AS (SELECT DISTINCT account_no, objectid FROM pairs),
 n AS (SELECT account_no, count(*) AS n_candidates FROM c GROUP BY account_no HAVING count(*) > 1),
-h AS (SELECT DISTINCT objectid, {_plain_sql('address_street_name')} AS street,
+h AS (SELECT DISTINCT objectid, {sql_plain_text('address_street_name')} AS street,
              regexp_extract(address_house, '[0-9]+') AS house FROM build_objects),
 named AS (SELECT account_no, count(DISTINCT objectid) AS n_named, min(objectid) AS objectid
           FROM c JOIN n USING (account_no) JOIN acc USING (account_no) JOIN h USING (objectid)
           WHERE street <> '' AND house <> '' AND house = regexp_extract(building_no, '[0-9]+')
-            AND regexp_matches({_plain_sql('address')},
+            AND regexp_matches({sql_plain_text('address')},
                                '(^|[^\\pL\\pN])' || regexp_escape(street) || '($|[^\\pL\\pN])')
           GROUP BY account_no)
 SELECT account_no, CASE WHEN n_named = 1 THEN named.objectid ELSE b.objectid END AS objectid,

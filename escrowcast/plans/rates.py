@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escrowcast.functions.dates import add_month_ends, month_text_to_month_end
+from escrowcast.operators.joins import broadcast_if_small
 from escrowcast.operators.windows import trailing_mean
-from escrowcast.sources.tables import read_table
+from escrowcast.plans.accounts import LATEST_ACCOUNTS_SQL, latest_accounts
+from escrowcast.sources.tables import drop_header_rows, read_table
 
 KEY_RATE_GAP_PERIODS = (3, 6, 12)
 
@@ -158,6 +160,37 @@ def index_series_filter(spark: SparkSession, data_dir: str, patterns: dict[str,
         "date", "type_name_eng", "index_group_name", "value", "loaded_at")
 
 
+def rates_known_at_opening(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each account with the latest quote of every series that was known before the day it was opened.
+
+    What was known changes from day to day, not from account to account.  The
+    latest known quote is therefore carried along the days on which accounts were
+    opened, and accounts take that of their day.  Revisions count from the day after they were
+    loaded.  An account keeps its row for a series without a known quote.
+    """
+    opened = accounts.where("opened IS NOT NULL")
+    # One row per day and series, however many accounts and quotes there are.
+    series = quotes.select("type_name_eng").distinct()
+    asked = opened.select(F.col("opened").alias("day")).distinct().join(F.broadcast(series))
+    quote = F.struct("date", "loaded_at", "value")
+    news = (quotes.where("value IS NOT NULL")
+            .groupBy("type_name_eng", F.date_add(F.to_date("loaded_at"), 1).alias("day")).agg(F.max(quote).alias("_quote")))
+    known = F.max("_quote").over(Window.partitionBy("type_name_eng").orderBy("day"))
+    states = (asked.withColumn("_quote", F.lit(None)).unionByName(news.withColumn("_asked", F.lit(False)), True)
+              .withColumn("_known", known).where("_asked IS NULL")
+              .select(F.col("day").alias("opened"), "type_name_eng", F.col("_known.date").alias("quote_date"),
+                      F.col("_known.value").alias("value")))
+    return opened.select("account_no", "opened").join(broadcast_if_small(states), "opened").select(
+        "account_no", "type_name_eng", "opened", "quote_date", "value",
+        F.date_diff("opened", "quote_date").alias("days_old"))
+
+
+def account_opening_rates(spark: SparkSession, data_dir: str, group: str = "mortgage_rates") -> DataFrame:
+    accounts = latest_accounts(drop_header_rows(read_table(spark, data_dir, "escrow_accounts")))
+    quotes = read_table(spark, data_dir, "rate_archive").where(F.col("index_group_name") == group)
+    return rates_known_at_opening(accounts, quotes)
+
+
 def market_rate_drivers(spark: SparkSession, data_dir: str, max_lag: int = 12) -> DataFrame:
     return rate_drivers(read_table(spark, data_dir, "rate_archive"), read_table(spark, data_dir, "sales_panel"), max_lag)
 
@@ -217,3 +250,14 @@ SELECT *, correlation IS NOT NULL
           AND row_number() OVER (PARTITION BY type_name_eng ORDER BY abs(correlation) DESC NULLS LAST, lag) = 1 AS is_best
 FROM p
 """
+
+ACCOUNT_OPENING_RATES_SQL = f"""
+WITH q AS (SELECT * FROM rate_archive WHERE index_group_name = 'mortgage_rates'),
+days AS (SELECT DISTINCT opened, type_name_eng FROM ({LATEST_ACCOUNTS_SQL}), (SELECT DISTINCT type_name_eng FROM q)
+         WHERE opened IS NOT NULL),
+known AS (SELECT d.opened, d.type_name_eng, max(q.date) AS quote_date, arg_max(q.value, (q.date, q.loaded_at)) AS value
+          FROM days d LEFT JOIN q ON q.type_name_eng = d.type_name_eng AND q.value IS NOT NULL
+               AND CAST(q.loaded_at AS DATE) < d.opened GROUP BY ALL)
+SELECT account_no, type_name_eng, opened, quote_date, value, date_diff('day', quote_date, opened) AS days_old
+FROM ({LATEST_ACCOUNTS_SQL}) JOIN known USING (opened)
+"""

@@ -91,9 +91,13 @@ class VersionedTable:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
+        self.publish(path)
+        return path
+
+    def publish(self, path: str) -> None:
+        """Show a version to readers whose files are complete."""
         marker, fs = _fs(self.spark, f"{path}/{_MARKER}")
         fs.create(marker, False).close()
-        return path
 
     def read(self) -> DataFrame:
         path = self.latest_path()

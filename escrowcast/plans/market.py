@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from escrowcast.functions.geo import haversine_m
+from escrowcast.functions.geo import GEODESIC_SLACK, geodesic_m, haversine_m
 from escrowcast.operators.aggregates import argmin_row, mode_of
 from escrowcast.operators.joins import broadcast_if_small
 from escrowcast.operators.knn import nearest_listings as knn_join
@@ -87,6 +87,27 @@ def weighted_prices(weighted: DataFrame) -> DataFrame:
         F.when(F.col("_den") != 0, F.col("_mp")).alias("mean_price"), "n_listings")
 
 
+def compare_distances(panel: DataFrame, listings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Local prices by distances on the earth's ellipsoid beside those by the sphere.
+
+    ``n_new`` counts listings that are among the nearest only on the ellipsoid.
+    Latitudes beyond the poles have no place on it and are left out there.
+    """
+    place = ["objectid", "year", "quarter"]
+    on_earth = lambda d, latitude: d.where(F.col(latitude).isNull() | (F.abs(latitude) <= 90))
+    sphere = find_nearest(panel, listings, k)
+    pairs = knn_join(on_earth(object_quarters(panel), "lat"), on_earth(usable_listings(listings), "lat"), k,
+                     listing_cols=("total_area_part", "offer_price_sqm_amt"), distance=geodesic_m,
+                     guard_slack=GEODESIC_SLACK)
+    also = sphere.select(*place, "listing_id").distinct().withColumn("_also", F.lit(True))
+    news = pairs.join(also, [*place, "listing_id"], "left").groupBy(*place).agg(
+        F.count(F.when(F.col("_also").isNull(), 1)).alias("n_new"), F.min("dist").alias("nearest_dist"))
+    by_sphere = weighted_prices(distance_weights(sphere)).select(*place, F.col("mean_price").alias("price_sphere"))
+    return (weighted_prices(distance_weights(pairs)).withColumnRenamed("mean_price", "price_geodesic")
+            .join(news, place).join(by_sphere, place, "left")
+            .select(*place, "price_geodesic", "price_sphere", "n_listings", "n_new", "nearest_dist"))
+
+
 def stored_price_panel(panel: DataFrame) -> DataFrame:
     """First version of the price panel: the sales panel by quarter, no coordinates."""
     return panel.select("objectid", "report_date", F.year("report_date").alias("year"),
@@ -223,6 +244,11 @@ def local_prices(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Data
     return weighted_prices(distance_weights(find_nearest(panel, listings, k)))
 
 
+def local_price_geodesic(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    panel, listings = _inputs(spark, data_dir)
+    return compare_distances(panel, listings, k)
+
+
 def local_market_price(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Write the local price table and return it."""
     return result_table(spark, data_dir, "local_market_price").write_and_read(local_prices(spark, data_dir, k))

@@ -7,6 +7,9 @@ occurrence (smallest ``doc_id``, then position) of a unit are repeats, and
 neighbouring repeats form a passage.  A whole line that an earlier line equals unit
 by unit is removed whatever its length; other passages below ``min_words`` words,
 such as a short sentence within a longer line, stay in place.
+
+Lines of program code repeat without being copies of each other.  A paragraph
+with a line of nothing but brackets, or with an indented line, is therefore one unit.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 
 from escrowcast.llm.corpus import documents
 
+_PARAGRAPH = re.compile(r"[^\n]+(?:\n[^\n]+)*")
+_CODE = re.compile(r"^(?:\t| {4})|^[\s{}()\[\];,]*[{}()\[\]][\s{}()\[\];,]*$", re.MULTILINE)
 _LINE = re.compile(r"[^\n]+")
 _UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 
@@ -33,7 +38,20 @@ def _digest(words: str) -> bytes:
 def _line_rows(text: str, min_words: int):
     """The rows of ``units`` for one text, without its id."""
     number = 0
-    for line in _LINE.finditer(text):
+    for paragraph in _PARAGRAPH.finditer(text):
+        if _CODE.search(paragraph[0]):
+            words = paragraph[0].lower().split()
+            if words:
+                yield number, *paragraph.span(), len(words), 1, _digest(" ".join(words))
+                number += 1
+        else:
+            for row in _prose_rows(text, paragraph, min_words, number):
+                yield row
+                number = max(number, row[0] + 1)
+
+
+def _prose_rows(text: str, paragraph: re.Match, min_words: int, number: int):
+    for line in _LINE.finditer(text, *paragraph.span()):
         found = []
         for match in _UNIT.finditer(text, line.start(), line.end()):
             words = match[0].lower().rstrip(".!?").split()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrowcast.llm.corpus import documents
-from escrowcast.llm.spans import SPANS, count_of, listed, with_spans
+from escrowcast.llm.spans import count_of, listed, with_spans
 from escrowcast.sources.store import dataset_id, shared_root
 
 _ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -32,6 +32,9 @@ RULES = {
 _NEEDS = {"access": "AKIA", "private_key": "-----BEGIN", "code_host_token": "gh", "web_token": "eyJ"}
 BASE_KINDS = ("assign", "access", "hex")
 
+# The ledger is kept, so it says where secrets stand but never holds them.
+PLACES = "array<struct<kind: string, start: int, end: int>>"
+
 
 def _long_enough(span: Column) -> Column:
     """An assigned value has six characters at least, an access key twenty."""
@@ -46,15 +49,16 @@ def rules_version() -> str:
 
 
 def scan(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``spans``: every match of the rules by start, then kind in the order of RULES."""
+    """Replace ``text`` by ``spans``: the place of every match of the rules by start, then kind in the order of RULES."""
     found = texts
     for kind, pattern in RULES.items():
         found = with_spans(found, f"_{kind}", kind, pattern, before=0, needs=_NEEDS.get(kind, ""))
     order = F.create_map(*[F.lit(x) for item in enumerate(RULES) for x in reversed(item)])
     spans = F.filter(F.concat(*[F.col(f"_{k}") for k in RULES]), _long_enough)
     keyed = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("a"), order[s["kind"]].alias("b"),
-                                                               s.alias("s"))))
-    return (found.withColumn("spans", F.transform(keyed, lambda k: k["s"]))
+                                                               s["kind"].alias("kind"), s["end"].alias("end"))))
+    places = F.transform(keyed, lambda k: F.struct(k["kind"].alias("kind"), k["a"].alias("start"), k["end"].alias("end")))
+    return (found.withColumn("spans", places)
             .drop("text", *[f"_{k}" for k in RULES]))
 
 
@@ -62,7 +66,7 @@ def scan_versions(versions: DataFrame, ledger_path: str) -> DataFrame:
     """Secrets of every row of ``versions`` (``doc_id``, ``text``).
 
     Returns one row per input row: ``doc_id``, ``blob`` (digest of the text)
-    and ``spans`` (kind, start, end exclusive, value).  ``ledger_path`` names
+    and ``spans`` (kind, start, end exclusive).  ``ledger_path`` names
     the ledger's folder, which is made when missing and only ever added to.
 
     A null text counts as empty and holds no secrets.  Repeated rows get the same
@@ -70,7 +74,7 @@ def scan_versions(versions: DataFrame, ledger_path: str) -> DataFrame:
     columns are ignored.
     """
     spark = versions.sparkSession
-    schema = f"blob string, spans {SPANS}, rules string"
+    schema = f"blob string, spans {PLACES}, rules string"
     spark.createDataFrame([], schema).write.mode("append").partitionBy("rules").parquet(ledger_path)
 
     def ledger() -> DataFrame:
@@ -91,7 +95,7 @@ def scan_versions(versions: DataFrame, ledger_path: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document, with a checksum of the places the basic rules found."""
-    path = f"{shared_root(spark)}/escrowcast/{dataset_id(data_dir)}/secret_ledger"
+    path = f"{shared_root(spark)}/escrowcast/{dataset_id(data_dir)}/secret_places"
     found = scan_versions(documents(spark, data_dir), path)
     base = found.withColumn("base", F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS)))
     return base.select("doc_id", *[count_of("base", k) for k in BASE_KINDS],

@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrowcast.llm.components import connected_components
 from escrowcast.llm.corpus import documents
+from escrowcast.operators.components import connected_components
 
 _SEED = 42
 _CHUNK = 100_000  # shingles hashed at a time
@@ -146,10 +146,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     """
     codes = fingerprints(docs, shingle).checkpoint()
     distinct = codes.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    links = near_links(distinct.where("first_id IS NOT NULL").withColumnRenamed("first_id", "doc_id"), max_bits)
-    groups = connected_components(links).withColumnRenamed("node", "first_id")
-    component = (distinct.join(groups, "first_id", "left")
-                 .select("fingerprint", F.coalesce("component", "first_id").alias("component_id")))
+    # Fingerprints are linked by themselves, so that one without any doc_id still joins its neighbours.
+    links = near_links(distinct.select(F.col("fingerprint").alias("doc_id"), "fingerprint"), max_bits)
+    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = (distinct.join(groups, "fingerprint", "left")
+              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    component = linked.join(smallest, "component").select("fingerprint", "component_id")
     return codes.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

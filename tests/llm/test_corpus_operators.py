@@ -111,6 +111,14 @@ def test_fingerprints_and_groups_match_all_pairs(docs):
     assert got == sorted((i, c, group[i]) for i, c in codes)
 
 
+def test_chains_run_through_rows_without_an_id(spark, monkeypatch):
+    codes = [(5, 0b0), (None, 0b111), (3, 0b111111), (None, 0b1 << 40), (9, 0b11111 << 50), (None, 0b1111 << 50)]
+    table = spark.createDataFrame(codes, "doc_id long, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle: docs)
+    found = {(r.fingerprint, r.doc_id): r.component_id for r in simhash.near_duplicates(table).collect()}
+    assert found == {(c, i): 9 if c >= 0b1111 << 50 else 3 for i, c in codes}
+
+
 def test_tree_search_finds_every_chain_in_shards_of_any_size(spark):
     draw = np.random.default_rng(3)
     codes = {int(c) for c in draw.integers(0, 2**63, 40)}
@@ -126,7 +134,7 @@ def test_tree_search_finds_every_chain_in_shards_of_any_size(spark):
             for j, b in enumerate(codes):
                 if (a ^ b).bit_count() <= 3:
                     root[i] = min(root[i], root[j])
-    from escrowcast.llm.components import connected_components
+    from escrowcast.operators.components import connected_components
     for size in (2, 20_000):
         found = connected_components(simhash.near_links(table, 3, shard_size=size)).collect()
         assert {r.node: r.component for r in found} == {i: r for i, r in enumerate(root) if r != i}
@@ -173,6 +181,15 @@ def test_repeated_lines_go_whatever_their_length(spark):
                    4: "\nHome.\nHome. About us. Home."}
 
 
+def test_code_keeps_its_lines(spark):
+    first = "int one(int a) {\n    return a;\n}\n\nint two(int a) {\n    a += 2;\n    return a;\n}"
+    second = "int six(int a) {\n    a *= 6;\n    return a;\n}\n\nint one(int a) {\n    return a;\n}\n\nMenu\nEnd."
+    docs = spark.createDataFrame([(1, first), (2, second), (3, "Menu\nNew.")], "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in repeats.without_passages(docs, repeats.repeated_passages(docs)).collect()}
+    # Only the whole function that stands in both goes.
+    assert cut == {1: first, 2: second.replace("int one(int a) {\n    return a;\n}", ""), 3: "\nNew."}
+
+
 def test_license_phrases_and_notices(spark):
     texts = [(1, "cc by cc by; all rights reserved"), (2, "GNU general public public license"),
              (3, "licensed under the famous Apache License, version 2.0"), (4, "rights all reserved")]
@@ -247,6 +264,8 @@ def test_secrets_are_scanned_once_per_content(spark):
     scanned = spark.read.parquet(path).count()
     again = secrets.scan_versions(spark.createDataFrame([*texts, (6, "new")], "doc_id long, text string"), path)
     assert again.count() == 6 and scanned == 4 and spark.read.parquet(path).count() == 5
+    held = " ".join(str(r) for r in spark.read.parquet(path).collect())
+    assert "abcdef" not in held and "AKIA" not in held
 
 
 @pytest.mark.parametrize("rows", [0, 1, 900])

@@ -197,6 +197,14 @@ def price_slips(listings: DataFrame, min_listings: int = 20, tolerance: float =
                     "factor", (F.col("offer_price_sqm_amt") / F.col("factor")).alias("corrected_price")))
 
 
+def without_slips(listings: DataFrame) -> DataFrame:
+    """The listings with the corrected price where it looks like a typing slip."""
+    slips = price_slips(listings).select("listing_id", "offer_price_sqm_amt", "corrected_price").distinct()
+    price = F.coalesce("corrected_price", "offer_price_sqm_amt").alias("offer_price_sqm_amt")
+    return listings.join(slips, ["listing_id", "offer_price_sqm_amt"], "left").select(
+        *[price if c == "offer_price_sqm_amt" else c for c in listings.columns])
+
+
 def repair_coordinates(listings: dict[str, DataFrame]) -> DataFrame:
     """Listings of all sources, with latitude and longitude exchanged where they were typed in the wrong order.
 
@@ -244,6 +252,12 @@ def local_prices(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Data
     return weighted_prices(distance_weights(find_nearest(panel, listings, k)))
 
 
+def corrected_local_prices(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Local prices with typing slips of the listings put right, for models to learn from."""
+    panel, listings = _inputs(spark, data_dir)
+    return weighted_prices(distance_weights(find_nearest(panel, without_slips(listings), k)))
+
+
 def local_price_geodesic(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     panel, listings = _inputs(spark, data_dir)
     return compare_distances(panel, listings, k)

@@ -182,8 +182,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     code points.  Spans of the base kinds always stay, wider ones if the
     classifier accepts them.  Null and empty texts have no spans; repeated
     rows are treated one by one; no rows give no rows; an input column ``personal`` is replaced.
+    The proposals are stored once, with the columns of ``docs``, for fitting and deciding alike.
     """
-    proposed = propose(docs)
+    return _decided(propose(docs).checkpoint())
+
+
+def _decided(proposed: DataFrame) -> DataFrame:
+    """Replace the stored column ``_proposed`` by the spans that count, as the column ``personal``."""
     classifier = fit(proposed)
     kept = F.filter("_proposed", lambda s: s["kind"].isin(*BASE) | classifier.accepts(s))
     short = F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
@@ -209,7 +214,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, with a checksum of the places of the base kinds."""
-    found = (find_personal_data(documents(spark, data_dir))
+    found = (_decided(propose(documents(spark, data_dir)).drop("text").checkpoint())
              .withColumn("base", F.filter("personal", lambda s: s["kind"].isin(*BASE))))
     return found.select("doc_id", *[count_of("base", k) for k in BASE], F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("personal").alias("spans"))

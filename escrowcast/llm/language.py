@@ -7,6 +7,10 @@ fitted on the kernel values with a set of landmark texts (Nyström method).
 N-grams are hashed to a fixed number of places, so a landmark is a row of a
 matrix and the fitted model folds into one matrix with a column per language;
 texts are scored in batches by a product with it.
+
+A long text would hold nearly every place, whatever its language.  Texts are
+therefore read in segments of bounded length that cover them whole, and the
+scores of a text's segments are averaged by the number of their letters.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +31,8 @@ from escrowcast.sources.tables import read_table
 UNDETERMINED = "und"
 _LENGTHS = (1, 2, 3, 4)
 _PLACES = 1 << 15
-_CHUNK = 1 << 20  # characters read at a time
-_BATCH = 128      # texts scored in one product
+_SEGMENT = 1 << 12  # characters whose n-grams are marked together
+_BATCH = 128        # segments scored in one product
 
 
 @cache
@@ -35,27 +40,31 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
-def mark_grams(text: str | None, places: np.ndarray) -> bool:
-    """Set 1 at the place of every n-gram of the text's letters; False if it has none.
+def segments(text: str | None) -> list[str]:
+    """The whole text in pieces of nearly equal length, none above the length of a segment."""
+    text = text or ""
+    n = -(-len(text) // _SEGMENT)
+    return [text[len(text) * i // n:len(text) * (i + 1) // n] for i in range(n)]
+
+
+def mark_grams(segment: str, places: np.ndarray) -> int:
+    """Set 1 at the place of every n-gram of the segment's letters; returns the number of letters.
 
     Case is ignored, and everything between letters counts as one space.
     """
-    found, text = False, text or ""
-    for at in range(0, len(text), _CHUNK):
-        codes = np.frombuffer(text[at:at + _CHUNK + max(_LENGTHS) - 1].lower().encode("utf-32-le", "replace"), "<u4")
-        letter = _letters()[codes]
-        if not letter.any():
-            continue
-        found = True
-        keep = letter.copy()
-        keep[1:] |= letter[:-1]
-        spaced = np.where(letter, codes, 32)[keep].astype(np.uint32)
-        grams = np.zeros(len(spaced), np.uint32)
-        for n in range(1, max(_LENGTHS) + 1):
-            grams = (grams[:len(spaced) - n + 1] + spaced[n - 1:] + np.uint32(n)) * np.uint32(2654435761)
-            if n in _LENGTHS:
-                places[(grams ^ (grams >> np.uint32(15))) >> np.uint32(17)] = 1
-    return found
+    codes = np.frombuffer(segment.lower().encode("utf-32-le", "replace"), "<u4")
+    letter = _letters()[codes]
+    if not letter.any():
+        return 0
+    keep = letter.copy()
+    keep[1:] |= letter[:-1]
+    spaced = np.where(letter, codes, 32)[keep].astype(np.uint32)
+    grams = np.zeros(len(spaced), np.uint32)
+    for n in range(1, max(_LENGTHS) + 1):
+        grams = (grams[:len(spaced) - n + 1] + spaced[n - 1:] + np.uint32(n)) * np.uint32(2654435761)
+        if n in _LENGTHS:
+            places[(grams ^ (grams >> np.uint32(15))) >> np.uint32(17)] = 1
+    return int(letter.sum())
 
 
 @dataclass(frozen=True)
@@ -65,22 +74,19 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        names, scores = [], []
-        for at in range(0, len(texts), _BATCH):
-            part = texts[at:at + _BATCH]
+        totals, letters = np.zeros((len(texts), max(1, len(self.languages)))), np.zeros(len(texts))
+        pieces = ((i, segment) for i, text in enumerate(texts) for segment in segments(text))
+        while self.languages and (part := list(islice(pieces, _BATCH))):
             grams = np.zeros((len(part), _PLACES), np.float32)
-            known = [mark_grams(t, row) and bool(self.languages) for t, row in zip(part, grams)]
-            if not self.languages:
-                names += [UNDETERMINED] * len(part)
-                scores += [0.0] * len(part)
-                continue
-            size = np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
-            values = (grams @ self.weights) / size
-            best = values.argmax(axis=1)
-            sure = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
-            names += [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
-            scores += [float(s) if k else 0.0 for s, k in zip(sure, known)]
-        return names, scores
+            n = np.array([mark_grams(segment, row) for (_, segment), row in zip(part, grams)])
+            values = (grams @ self.weights) / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
+            owner = [i for i, _ in part]
+            np.add.at(totals, owner, values * n[:, None])
+            np.add.at(letters, owner, n)
+        values = totals / np.maximum(letters, 1)[:, None]
+        sure = np.clip((values.max(axis=1) + 1) / 2, 0, 1) if len(texts) else []
+        return ([self.languages[best] if n else UNDETERMINED for best, n in zip(values.argmax(axis=1), letters)],
+                [float(s) if n else 0.0 for s, n in zip(sure, letters)])
 
 
 def fit(langs: list[str], grams: np.ndarray, landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
@@ -103,7 +109,8 @@ def fit(langs: list[str], grams: np.ndarray, landmarks: int = 256, ridge: float
 def fit_on(labelled: DataFrame, per_language: int = 300) -> LanguageModel:
     """Fit on rows (``doc_id``, ``text``, ``lang``): at most ``per_language`` of each language, picked by a hash of the id.
 
-    Rows with a null language or a text without letters are not used.
+    A long text teaches by one of its segments, picked by its id.  Rows with a
+    null language or a picked segment without letters are not used.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
@@ -112,9 +119,10 @@ def fit_on(labelled: DataFrame, per_language: int = 300) -> LanguageModel:
     def grams(batches):
         for batch in batches:
             rows = []
-            for lang, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-                places = np.zeros(_PLACES, np.uint8)
-                rows.append((lang, np.packbits(places).tobytes() if mark_grams(text.as_py(), places) else None))
+            for doc_id, lang, text in zip(*(batch.column(c).to_pylist() for c in range(3))):
+                places, parts = np.zeros(_PLACES, np.uint8), segments(text) or [""]
+                known = mark_grams(parts[doc_id % len(parts)], places)
+                rows.append((lang, np.packbits(places).tobytes() if known else None))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.binary())], ["doc_id", "lang", "grams"])
 

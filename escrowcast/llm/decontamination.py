@@ -1,20 +1,24 @@
 """Finding passages of benchmark items in documents with a prefix-filtered set join.
 
-An item is cut into windows of ``size`` consecutive words.  A document holds a
-window only if it holds all of the window's words, so it must hold the rarest
-one: that word is the window's prefix, and documents are joined to windows on
-it alone.  Rarity is counted over all documents.  A candidate is dropped when
-the document is shorter than the window or the window would start before or
-end after the document (length and positional bounds), and what remains is
-compared word by word.
+An item is cut into windows of ``size`` consecutive words, a window into
+shingles of up to three words.  A document holds a window only if it holds all
+of its shingles, so it must hold the rarest one: the window's prefix.  Rarity
+is counted over all documents, and windows with a shingle that no document has
+are left out.  Documents and windows are joined on the prefix alone.  A
+candidate is dropped if the window would start before or end after the document
+(length and positional bounds), and what remains is compared word by word.
+
+Documents and items are Spark tables throughout and may be of any size.  A
+bitmap of fixed size keeps most shingles that no window has from being shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,9 @@ from escrowcast.sources.tables import read_table
 
 # Every byte below 0x80 but digits and letters separates words; A-Z become a-z.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+_SHINGLE = 3            # words of a shingle; a shorter window is one shingle
+_BUCKET_BITS = 1 << 15  # bits of one row of Spark's bitmap functions
+_WINDOWS = 10_000       # windows of an item written at a time
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -30,71 +37,116 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
 
 
-def item_windows(words: list[bytes], size: int) -> list[tuple[bytes, ...]]:
-    """All windows of ``size`` words; a shorter item is one window, an item without words has none."""
-    return [tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
-
-
-class WindowIndex:
-    """Windows of a block of items by their rarest word."""
-
-    def __init__(self, items: list[tuple[str, list[bytes]]], size: int, frequency: dict[bytes, int]):
-        by_window: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
-        for item_id, words in items:
-            for window in item_windows(words, size):
-                by_window[window].add(item_id)
-        self.by_word: dict[bytes, list] = defaultdict(list)
-        for window, ids in by_window.items():
-            at = min(range(len(window)), key=lambda i: (frequency.get(window[i], 0), window[i], i))
-            self.by_word[window[at]].append((at, window, sorted(ids)))
-        self.by_word = dict(self.by_word)
-
-    def search(self, words: list[bytes]) -> tuple[set[int], set[str]]:
-        """Positions of the words inside any occurrence, and the items that occur."""
-        hit: set[int] = set()
-        found: set[str] = set()
-        prefixes = self.by_word.keys() & set(words)
-        if prefixes:
-            for place, word in enumerate(words):
-                if word in prefixes:
-                    for at, window, ids in self.by_word[word]:
-                        start, end = place - at, place - at + len(window)
-                        if start >= 0 and end <= len(words) and tuple(words[start:end]) == window:
-                            hit.update(range(start, end))
-                            found.update(ids)
-        return hit, found
-
-
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The items in blocks of about ``block_chars`` characters, one block in memory at a time."""
-    block, chars = [], 0
-    for item_id, text in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        if item_id is not None:
-            block.append((item_id, words_of(text)))
-            chars += len(text or "")
-        if chars >= block_chars:
-            yield block
-            block, chars = [], 0
-    if block:
-        yield block
-
-
-def word_frequency(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
-    """In how many documents each word of a bounded vocabulary occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(vocabulary))
+_hash = xxhash.xxh3_64_intdigest
+_remembered_hash = lru_cache(1 << 17)(_hash)
+
+
+def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """A 64-bit hash of every ``length`` consecutive words."""
+    own = np.fromiter((_remembered_hash(w) if len(w) < 32 else _hash(w) for w in words), np.uint64, len(words))
+    n = max(0, len(words) - length + 1)
+    hashes = np.full(n, length, np.uint64)
+    for i in range(length):
+        hashes = (hashes ^ own[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes.view(np.int64)
+
+
+def item_windows(items: DataFrame, size: int) -> DataFrame:
+    """``item_id``, ``window`` (its words), ``n`` (their number) and ``shingles`` (hashes) of all windows.
+
+    An item of fewer words is one window; one without words or id has none.
+    """
+    def cut(batches):
+        for batch in batches:
+            for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = words_of(text)
+                n = min(size, len(words))
+                per_window = n - min(_SHINGLE, n) + 1
+                hashes = shingle_hashes(words, min(_SHINGLE, n)) if words else []
+                starts = range(len(words) - n + 1 if words else 0)
+                for part in (starts[i:i + _WINDOWS] for i in range(0, len(starts), _WINDOWS)):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([item_id] * len(part), pa.string()),
+                        pa.array([b" ".join(words[s:s + n]).decode() for s in part], pa.string()),
+                        pa.array([n] * len(part), pa.int32()),
+                        pa.array([hashes[s:s + per_window] for s in part], pa.list_(pa.int64())),
+                    ], ["item_id", "window", "n", "shingles"])
+    return (items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
+            .where("item_id IS NOT NULL")
+            .mapInArrow(cut, "item_id string, window string, n int, shingles array<long>").distinct())
+
+
+class ShingleFilter:
+    """A bitmap of ``bits`` places that tells which shingles may be in a table; it has the same size for any table."""
+
+    def __init__(self, shingles: DataFrame, bits: int):
+        place = F.pmod("shingle", F.lit(bits)) + 1
+        rows = (shingles.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+        self.last = bits - 1
+        self.bitmap = np.zeros((bits // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
+        for row in rows:
+            self.bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+        self.bitmap = self.bitmap.ravel()
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where ``hashes`` has shingles that may be in the table."""
+        at = hashes & self.last
+        return np.flatnonzero((self.bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
+
+
+def shingle_counts(docs: DataFrame, wanted: ShingleFilter, lengths: list[int]) -> DataFrame:
+    """``shingle`` and ``count``: how often the shingles that pass the filter occur in all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches):
-        seen: Counter[bytes] = Counter()
         for batch in batches:
+            found = [np.zeros(0, np.int64)]
             for text in batch.column(0):
-                seen.update(shared.value.intersection(words_of(text.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()),
-                                          pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-    counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r.word): r.n for r in counts.collect()}
+                words = words_of(text.as_py())
+                for length in lengths:
+                    hashes = shingle_hashes(words, length)
+                    found.append(hashes[shared.value.places(hashes)])
+            shingles, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(n, pa.int64())], ["shingle", "n"])
+    return (docs.select("text").mapInArrow(count, "shingle long, n long")
+            .groupBy("shingle").agg(F.sum("n").alias("count")))
+
 
+def candidate_places(docs: DataFrame, prefixes: ShingleFilter, lengths: list[int], size: int) -> DataFrame:
+    """Every document with its number of words and the places of possible prefixes.
+
+    ``row_key`` stands for id and text.  A place has the words ``around`` it
+    that a window with this prefix could cover, the first being word ``first``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(prefixes)
+    place_type = pa.struct([("shingle", pa.int64()), ("place", pa.int32()), ("first", pa.int32()), ("around", pa.string())])
 
-def find_items(docs: DataFrame, items: DataFrame, size: int = 10, block_chars: int = 8_000_000) -> DataFrame:
+    def search(batches):
+        for batch in batches:
+            keys, n_words, places = [], [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py()
+                words, found = words_of(text), []
+                for length in lengths:
+                    before, after = (size - length, size) if length == _SHINGLE else (0, length)
+                    hashes = shingle_hashes(words, length)
+                    for place in shared.value.places(hashes).tolist():
+                        first = max(0, place - before)
+                        found.append({"shingle": int(hashes[place]), "place": place, "first": first,
+                                      "around": b" ".join(words[first:place + after]).decode()})
+                keys.append(xxhash.xxh3_128_digest(f"{doc_id} {text}".encode("utf-8", "replace")))
+                n_words.append(len(words))
+                places.append(found)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(keys, pa.binary()), pa.array(n_words, pa.int64()),
+                 pa.array(places, pa.list_(place_type))], ["doc_id", "row_key", "n_words", "places"])
+    return docs.mapInArrow(search, "doc_id long, row_key binary, n_words long, "
+                                   "places array<struct<shingle: long, place: int, first: int, around: string>>")
+
+
+def find_items(docs: DataFrame, items: DataFrame, size: int = 10, filter_bits: int = 1 << 24) -> DataFrame:
     """Which benchmark items (``item_id``, ``text``) occur in each document (``doc_id``, ``text``).
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``hits`` (sorted
@@ -104,41 +156,34 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10, block_chars: i
     Null and empty texts have no words and no hits; a null ``item_id`` is no
     item; repeated rows of either table count as they stand, and items with
     equal texts are all reported.  Without items nothing is hit; without
-    documents the result is empty.  Further columns are ignored.  Items are
-    searched in blocks of ``block_chars`` characters, each broadcast on its own.
+    documents the result is empty.  Further columns are ignored.
+    ``filter_bits``, a power of two from 32,768 on, sets the size of the
+    bitmaps; it changes the work, not the result.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = docs.withColumns({"hits": F.array().cast("array<int>"), "items": F.array().cast("array<string>"),
-                              "n_words": F.lit(0).cast("long")})
-    blocks = list(_index_blocks(spark, docs, items, size, block_chars)) or [spark.sparkContext.broadcast(
-        WindowIndex([], size, {}))]
-    for k, index in enumerate(blocks):
-        found = _searched(found, index, last=k == len(blocks) - 1)
-    return found.select("doc_id", "n_words", "hits", "items")
-
-
-def _index_blocks(spark: SparkSession, docs: DataFrame, items: DataFrame, size: int, block_chars: int):
-    for block in _blocks(items, block_chars):
-        frequency = word_frequency(docs, {w for _, words in block for w in words})
-        yield spark.sparkContext.broadcast(WindowIndex(block, size, frequency))
-
-
-def _searched(found: DataFrame, index, last: bool) -> DataFrame:
-    """Add the hits of one block of items; after the last block the text is no longer passed on."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("hits", pa.list_(pa.int32())),
-                        ("items", pa.list_(pa.string())), ("n_words", pa.int64())])
-
-    def search(batches):
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                words = words_of(row["text"])
-                hit, ids = index.value.search(words)
-                rows.append({"doc_id": row["doc_id"], "text": None if last else row["text"], "n_words": len(words),
-                             "hits": sorted(hit.union(row["hits"])), "items": sorted(ids.union(row["items"]))})
-            yield pa.RecordBatch.from_pylist(rows, schema)
-    return found.mapInArrow(search, "doc_id long, text string, hits array<int>, items array<string>, n_words long")
+    held = item_windows(items, size).checkpoint()
+    lengths = sorted(r.length for r in held.select(F.least("n", F.lit(_SHINGLE)).alias("length")).distinct().collect())
+    shingles = held.dropDuplicates(["window"]).select("window", "n", F.posexplode("shingles").alias("at", "shingle"))
+    counts = shingle_counts(docs, ShingleFilter(shingles, filter_bits), lengths)
+    prefixes = (shingles.join(counts, "shingle", "left").groupBy("window", "n")
+                .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "at")).alias("rarest"))
+                .where("rarest.count > 0").select("window", "n", "rarest.shingle", "rarest.at").checkpoint())
+    searched = candidate_places(docs, ShingleFilter(prefixes, filter_bits), lengths, size).checkpoint()
+
+    start = F.col("place") - F.col("at")
+    covered = F.slice(F.split("around", " "), start - F.col("first") + 1, F.col("n"))
+    runs = (searched.select("row_key", "n_words", F.inline("places")).join(prefixes, "shingle")
+            .where((start >= 0) & (start + F.col("n") <= F.col("n_words")))
+            .where(F.array_join(covered, " ") == F.col("window"))
+            .select("row_key", "window", start.alias("start"), "n").distinct().checkpoint())
+    words = F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["n"] - 1)))
+    hits = (runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+            .select("row_key", F.array_sort(F.array_distinct(words)).alias("hits")))
+    found = (runs.select("row_key", "window").distinct().join(held.select("item_id", "window"), "window")
+             .groupBy("row_key").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    return (searched.select("doc_id", "row_key", "n_words").join(hits.join(found, "row_key"), "row_key", "left")
+            .select("doc_id", "n_words", F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

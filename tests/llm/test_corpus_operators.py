@@ -140,11 +140,45 @@ def test_tree_search_finds_every_chain_in_shards_of_any_size(spark):
         assert {r.node: r.component for r in found} == {i: r for i, r in enumerate(root) if r != i}
 
 
+def test_benchmark_windows_in_texts_of_few_words_match_a_plain_search(spark):
+    draw = np.random.default_rng(3)
+    some = lambda n: " ".join(draw.choice(["a", "b", "é"], n))
+    texts = [(i if i % 7 else None, some(int(draw.integers(0, 60)))) for i in range(60)]
+    items = [(i, some(n)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 9, 12])]
+    expected = []
+    for doc_id, text in texts:
+        own, hits, ids = text.split(), set(), set()
+        for item, item_text in items:
+            words = item_text.split()
+            n = min(5, len(words))
+            windows = [words[s:s + n] for s in range(len(words) - n + 1)]
+            for at in range(len(own) - n + 1):
+                if own[at:at + n] in windows:
+                    hits.update(range(at, at + n))
+                    ids.add(str(item))
+        expected.append((doc_id or 0, len(own), sorted(hits), sorted(ids)))
+    found = decontamination.find_items(spark.createDataFrame([*texts, texts[1]], "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"), size=5)
+    assert sorted((r.doc_id or 0, r.n_words, r.hits, r["items"]) for r in found.collect()) == sorted(
+        [*expected, expected[1]])
+
+
+def test_long_texts_of_languages_with_many_characters_are_told_apart(spark):
+    draw = np.random.default_rng(4)
+    # Two made-up languages of 4,000 characters each, half of them shared.
+    some = lambda first, n: "".join(map(chr, draw.integers(first, first + 4000, n)))
+    rows = [(i, some(0x4E00 + 2000 * (i % 2), 300_000 if i < 4 else 2000), "xy"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_on(docs.where("doc_id >= 10"))
+    found = {r.doc_id: r.lang_pred for r in language.predict(docs, model).collect()}
+    assert [found[i] for i in range(10)] == ["x", "y"] * 5
+
+
 def test_benchmark_windows_match_a_plain_search(spark, docs):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     words = {i: re.findall("[^\x00-/:-`{-\x7f]+", (t or "").lower()) for i, t in ROWS}
-    for block_chars in (10, 10**6):
-        found = {r.doc_id: r for r in decontamination.find_items(docs, items, size=10, block_chars=block_chars).collect()}
+    for filter_bits in (1 << 15, 1 << 24):
+        found = {r.doc_id: r for r in decontamination.find_items(docs, items, size=10, filter_bits=filter_bits).collect()}
         for i, own in words.items():
             hits, ids = set(), set()
             for item, text in ITEMS:

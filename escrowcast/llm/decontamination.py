@@ -14,7 +14,8 @@ bitmap of fixed size keeps most shingles that no window has from being shuffled.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(
 _SHINGLE = 3            # words of a shingle; a shorter window is one shingle
 _BUCKET_BITS = 1 << 15  # bits of one row of Spark's bitmap functions
 _WINDOWS = 10_000       # windows of an item written at a time
+_GROUP = 1 << 20        # characters of short texts that are hashed together
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -37,13 +39,9 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
 
 
-_hash = xxhash.xxh3_64_intdigest
-_remembered_hash = lru_cache(1 << 17)(_hash)
-
-
 def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` consecutive words."""
-    own = np.fromiter((_remembered_hash(w) if len(w) < 32 else _hash(w) for w in words), np.uint64, len(words))
+    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     n = max(0, len(words) - length + 1)
     hashes = np.full(n, length, np.uint64)
     for i in range(length):
@@ -95,6 +93,32 @@ class ShingleFilter:
         at = hashes & self.last
         return np.flatnonzero((self.bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
 
+    def search(self, texts: list[list[bytes]], lengths: list[int]) -> Iterator[tuple[int, np.ndarray, ...]]:
+        """For each length: the length, and the text, place and hash of every shingle that may be in the table."""
+        words = list(chain.from_iterable(texts))
+        sizes = np.array([len(t) for t in texts])
+        ends = np.cumsum(sizes)
+        for length in lengths:
+            hashes = shingle_hashes(words, length)
+            at = self.places(hashes)
+            owner = np.searchsorted(ends, at, side="right")
+            whole = at + length <= ends[owner]  # does not reach into the next text
+            at, owner = at[whole], owner[whole]
+            yield length, owner, at - (ends - sizes)[owner], hashes[at]
+
+
+def _groups(texts: list[str | None]) -> Iterator[list[list[bytes]]]:
+    """The words of all texts, in groups of consecutive texts."""
+    group, size = [], 0
+    for text in texts:
+        group.append(words_of(text))
+        size += len(text or "")
+        if size >= _GROUP:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
 
 def shingle_counts(docs: DataFrame, wanted: ShingleFilter, lengths: list[int]) -> DataFrame:
     """``shingle`` and ``count``: how often the shingles that pass the filter occur in all documents."""
@@ -103,11 +127,8 @@ def shingle_counts(docs: DataFrame, wanted: ShingleFilter, lengths: list[int]) -
     def count(batches):
         for batch in batches:
             found = [np.zeros(0, np.int64)]
-            for text in batch.column(0):
-                words = words_of(text.as_py())
-                for length in lengths:
-                    hashes = shingle_hashes(words, length)
-                    found.append(hashes[shared.value.places(hashes)])
+            for group in _groups(batch.column(0).to_pylist()):
+                found += [hashes for *_, hashes in shared.value.search(group, lengths)]
             shingles, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(n, pa.int64())], ["shingle", "n"])
     return (docs.select("text").mapInArrow(count, "shingle long, n long")
@@ -125,20 +146,19 @@ def candidate_places(docs: DataFrame, prefixes: ShingleFilter, lengths: list[int
 
     def search(batches):
         for batch in batches:
-            keys, n_words, places = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                words, found = words_of(text), []
-                for length in lengths:
+            texts, n_words, places = batch.column(1).to_pylist(), [], []
+            for group in _groups(texts):
+                found = [[] for _ in group]
+                for length, *shingles in shared.value.search(group, lengths):
                     before, after = (size - length, size) if length == _SHINGLE else (0, length)
-                    hashes = shingle_hashes(words, length)
-                    for place in shared.value.places(hashes).tolist():
+                    for owner, place, shingle in zip(*(s.tolist() for s in shingles)):
                         first = max(0, place - before)
-                        found.append({"shingle": int(hashes[place]), "place": place, "first": first,
-                                      "around": b" ".join(words[first:place + after]).decode()})
-                keys.append(xxhash.xxh3_128_digest(f"{doc_id} {text}".encode("utf-8", "replace")))
-                n_words.append(len(words))
-                places.append(found)
+                        around = b" ".join(group[owner][first:place + after]).decode()
+                        found[owner].append({"shingle": shingle, "place": place, "first": first, "around": around})
+                n_words += map(len, group)
+                places += found
+            keys = [xxhash.xxh3_128_digest(f"{doc_id} {text}".encode("utf-8", "replace"))
+                    for doc_id, text in zip(batch.column(0).to_pylist(), texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.binary()), pa.array(n_words, pa.int64()),
                  pa.array(places, pa.list_(place_type))], ["doc_id", "row_key", "n_words", "places"])

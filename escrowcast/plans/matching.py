@@ -196,8 +196,8 @@ def coverage(matched: DataFrame, accounts: DataFrame) -> DataFrame:
                     F.try_divide(F.coalesce("n_accounts", F.lit(0)).cast("double"), F.col("_all")).alias("share_accounts")))
 
 
-def account_months(matched: DataFrame, key_totals: DataFrame) -> DataFrame:
-    """Each matched account expanded to month ends from permit issue to completion.
+def account_terms(matched: DataFrame, key_totals: DataFrame) -> DataFrame:
+    """Each matched account with the dates of permit issue and completion.
 
     Accounts join the per-key dates on the permit key, the hot key of the
     report; the key side (one row per permit key) is materialised and
@@ -205,11 +205,14 @@ def account_months(matched: DataFrame, key_totals: DataFrame) -> DataFrame:
     """
     dates = broadcast_if_small(key_totals.select("number_clean", "plan_date", "issuedate").checkpoint(),
                                OBJECT_KEYS_BROADCAST_ROWS)
-    d = matched.join(dates, "number_clean", "left")
-    d = d.select("account_no", "objectid", "contract_sum", "opened",
-                 F.col("issuedate").alias("start_date"),
-                 F.coalesce(F.col("plan_date"), F.col("planned_end")).alias("end_date"))
-    return expand_to_months(d, "start_date", "end_date").select(
+    return matched.join(dates, "number_clean", "left").select(
+        "account_no", "objectid", "contract_sum", "opened", F.col("issuedate").alias("start_date"),
+        F.coalesce(F.col("plan_date"), F.col("planned_end")).alias("end_date"))
+
+
+def account_months(terms: DataFrame) -> DataFrame:
+    """Each account expanded to month ends from permit issue to completion."""
+    return expand_to_months(terms, "start_date", "end_date").select(
         "account_no", "objectid", "report_date", "contract_sum", "opened", "start_date", "end_date")
 
 
@@ -251,14 +254,16 @@ def object_balances(matched: DataFrame, key_totals: DataFrame, panel: DataFrame)
                     "escrow_volume"))
 
 
-def monthly_totals(panel: DataFrame) -> DataFrame:
-    """Per month: absolute contract money, accounts and objects.
+def monthly_totals(terms: DataFrame) -> DataFrame:
+    """Per month from permit issue to completion: absolute contract money, accounts and objects.
 
-    The panel holds one row per (account, month), so counting rows counts
-    distinct accounts without a distinct aggregate.
+    Accounts of an object with the same first and last month are summed
+    before they are expanded to months.
     """
-    return (panel.filter(F.col("report_date").isNotNull()).groupBy("report_date").agg(
-        F.sum(F.abs("contract_sum")).alias("abs_sum"), F.count(F.lit(1)).alias("n_accounts"),
+    sums = terms.groupBy("objectid", F.last_day("start_date").alias("_from"), F.last_day("end_date").alias("_until")).agg(
+        F.sum(F.abs("contract_sum")).alias("abs_sum"), F.count(F.lit(1)).alias("n_accounts"))
+    return (expand_to_months(sums, "_from", "_until").where("report_date IS NOT NULL").groupBy("report_date").agg(
+        F.sum("abs_sum").alias("abs_sum"), F.sum("n_accounts").alias("n_accounts"),
         F.count_distinct("objectid").alias("n_objects")))
 
 
@@ -316,14 +321,14 @@ def account_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly account panel and return it."""
     base, accounts = _inputs(spark, data_dir)
     matched = resolve_matches(base, accounts)
-    panel = account_months(matched, permit_key_totals(base))
+    panel = account_months(account_terms(matched, permit_key_totals(base)))
     return result_table(spark, data_dir, "account_monthly_panel").write_and_read(panel)
 
 
 def monthly_contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     base, accounts = _inputs(spark, data_dir)
     matched = resolve_matches(base, accounts)
-    return monthly_totals(account_months(matched, permit_key_totals(base)))
+    return monthly_totals(account_terms(matched, permit_key_totals(base)))
 
 
 def account_house_match(spark: SparkSession, data_dir: str) -> DataFrame:

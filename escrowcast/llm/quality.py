@@ -3,9 +3,10 @@
 Every labelled good document is preferred to every labelled bad one.  A
 Bradley-Terry model gives each document the score ``w . x`` of its features x
 and explains a preference by the logistic function of the score difference, so w
-minimises the logistic loss on feature differences of pairs.  Documents above
-a quantile of the labelled documents' scores, the share of bad ones among
-them, are predicted to be good.
+minimises the logistic loss on feature differences of pairs.  Every labelled
+document takes part: they are dealt into groups, and all pairs within a group
+count.  Documents above a quantile of the labelled documents' scores, the share
+of bad ones among them, are predicted to be good.
 """
 
 from __future__ import annotations
@@ -51,46 +52,91 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights - self.threshold, -30, 30)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, pairs: int = 50_000, penalty: float = 1e-3, seed: int = 7) -> PreferenceModel:
-    """Newton's method on the logistic loss of randomly drawn (good, bad) pairs."""
-    better, worse = x[good], x[~good]
-    if not len(better) or not len(worse):
-        return PreferenceModel(np.zeros(N_FEATURES), 0.0)
-    draw = np.random.default_rng(seed)
-    scale = x.std(axis=0) + 1e-3
-    apart = (better[draw.integers(len(better), size=pairs)] - worse[draw.integers(len(worse), size=pairs)]) / scale
-    weights = np.zeros(x.shape[1])
-    for _ in range(25):
-        doubt = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))
-        slope = apart.T @ doubt / pairs - penalty * weights
-        bend = (apart * (doubt * (1 - doubt))[:, None]).T @ apart / pairs + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(bend, slope)
-    weights = weights / scale
-    return PreferenceModel(weights, float(np.quantile(x @ weights, np.mean(~good))))
+def _pair_sums(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and curvature of the logistic loss, summed over all pairs of a good and a bad document."""
+    doubt = 1 / (1 + np.exp(np.clip((good @ weights)[:, None] - bad @ weights, -30, 30)))
+    slope = good.T @ doubt.sum(axis=1) - bad.T @ doubt.sum(axis=0)
+    bend = doubt * (1 - doubt)
+    cross = good.T @ bend @ bad
+    return slope, ((good.T * bend.sum(axis=1)) @ good + (bad.T * bend.sum(axis=0)) @ bad - cross - cross.T)
+
 
+def _matrix(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values)).reshape(-1, N_FEATURES)
 
-def fit_on(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> PreferenceModel:
-    """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    At most ``max_rows`` labels are used, picked by a hash of the id.  Null
-    labels and labels without a document are not used.  If one of the two
-    labels never occurs, all documents score 0.5.
+def _groups(known: DataFrame, n_good: int, n_bad: int, group_size: int) -> DataFrame:
+    """The features of the good and of the bad documents of each group.
+
+    A document of the rarer label joins several groups if there are too few for all.
+    """
+    groups = max(1, (n_good + n_bad) // group_size)
+    copies = min(groups, max(1, groups * group_size // 10 // min(n_good, n_bad)))
+    times = F.when(F.col("good") == F.lit(n_good <= n_bad), copies).otherwise(1)
+    group = F.pmod(F.pmod(F.xxhash64("doc_id"), F.lit(groups)) + F.col("copy"), F.lit(groups))
+    part = lambda good: F.array_sort(F.collect_list(F.when(F.col("good") == F.lit(good), F.col("x"))))
+    dealt = known.select("doc_id", "good", "x", F.explode(F.sequence(F.lit(0), times - 1)).alias("copy"))
+    return dealt.groupBy(group.alias("group")).agg(
+        part(True).alias("good"), part(False).alias("bad"))
+
+
+def fit_on(docs: DataFrame, labels: DataFrame, group_size: int = 200, penalty: float = 1e-3,
+           rounds: int = 25) -> PreferenceModel:
+    """Fit on all of ``docs`` (``doc_id``, ``text``) that have ``labels`` (``doc_id``, ``quality`` 0 or 1).
+
+    Newton's method; each step sums slopes and curvatures over the groups in
+    Spark tasks.  Null labels and labels without a document are not used.  If
+    one of the two labels never occurs, all documents score 0.5.
     """
-    # max_rows bounds what is broadcast.
-    picked = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-              .select("doc_id", F.col("quality").cast("int").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows))
+    def read(batches):
+        for batch in batches:
+            rows = [features(t.as_py()).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["doc_id", "x"])
+    given = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), (F.col("quality").cast("int") == 1).alias("good"))
+    known = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+             .mapInArrow(read, "doc_id long, x binary").join(given, "doc_id").checkpoint())
+    n_good, n_bad = known.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not n_good or not n_bad:
+        return PreferenceModel(np.zeros(N_FEATURES), 0.0)
+    groups = _groups(known, n_good, n_bad, group_size).checkpoint()
+
+    def total(sums, n_sums: int) -> np.ndarray:
+        """Sum over all groups of the numbers that ``sums`` gives for one; each task returns one row."""
+        def run(batches):
+            added = np.zeros(n_sums)
+            for batch in batches:
+                for good, bad in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    added += sums(_matrix(good), _matrix(bad))
+            yield pa.RecordBatch.from_arrays([pa.array([added.tobytes()], pa.binary())], ["sums"])
+        rows = groups.select("good", "bad").mapInArrow(run, "sums binary").collect()
+        return np.sum([np.frombuffer(r.sums) for r in sorted(rows)], axis=0)
+
+    def moments(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        x = np.concatenate([good, bad])
+        return np.concatenate([[len(x), len(good) * len(bad)], x.sum(axis=0), (x**2).sum(axis=0)])
+    n, pairs, *rest = total(moments, 2 + 2 * N_FEATURES)
+    mean, square = np.array(rest).reshape(2, N_FEATURES) / n
+    scale = np.sqrt(np.maximum(square - mean**2, 0)) + 1e-3
+    weights = np.zeros(N_FEATURES)
+    for _ in range(rounds):
+        def step(good: np.ndarray, bad: np.ndarray, at: np.ndarray = weights) -> np.ndarray:
+            slope, bend = _pair_sums(good / scale, bad / scale, at)
+            return np.concatenate([slope, bend.ravel()])
+        sums = total(step, N_FEATURES * (N_FEATURES + 1)) / max(pairs, 1)
+        slope, bend = sums[:N_FEATURES] - penalty * weights, sums[N_FEATURES:].reshape(N_FEATURES, N_FEATURES)
+        change = np.linalg.solve(bend + penalty * np.eye(N_FEATURES), slope)
+        weights = weights + change
+        if np.abs(change).max() < 1e-4:
+            break
+    weights = weights / scale
 
-    def run(batches):
+    def scores(batches):
         for batch in batches:
-            rows = [features(t.as_py()).tobytes() for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())],
-                                             ["doc_id", "quality", "x"])
-    sample = (docs.join(F.broadcast(picked), "doc_id").select(F.col("doc_id").cast("long"), "quality", "text")
-              .mapInArrow(run, "doc_id long, quality int, x binary").collect())
-    sample.sort(key=lambda r: (r.doc_id, r.quality))
-    x = np.array([np.frombuffer(r.x) for r in sample]).reshape(len(sample), N_FEATURES)
-    return fit(x, np.array([r.quality == 1 for r in sample], bool))
+            yield pa.RecordBatch.from_arrays([pa.array(_matrix(batch.column(0).to_pylist()) @ weights)], ["score"])
+    threshold = known.select("x").mapInArrow(scores, "score double").agg(
+        F.percentile_approx("score", n_bad / (n_good + n_bad), 100_000)).first()[0]
+    return PreferenceModel(weights, float(threshold))
 
 
 def score(docs: DataFrame, model: PreferenceModel) -> DataFrame:

@@ -342,3 +342,14 @@ def test_packing_job_reports_checksums_of_the_ids(spark):
     for r in packing.packed_documents(spark, folder).limit(50).collect():
         ids = words.encode(text[r.doc_id]) + b"\1\0\0\0"
         assert zlib.crc32(ids[4 * r.start:4 * (r.start + r.length)]) == r.ids_crc32
+
+
+def test_quality_learns_from_every_labelled_document(spark):
+    # Made-up texts: every document is good but one, and only that one has digits.
+    texts = spark.range(30_000).selectExpr("id AS doc_id", "IF(id = 17, '12 34 56 78', concat('plain words ', char(97 + id % 26))) AS text")
+    labels = texts.selectExpr("doc_id", "int(doc_id != 17) AS quality")
+    model = quality.fit_on(texts, labels)
+    bad, good = model.score(np.array([quality.features("12 34 56 78"), quality.features("plain words c")]))
+    assert bad < good
+    half = quality.fit_on(texts.where("doc_id % 2 = 0"), labels)   # the only bad document is left out
+    assert half.threshold == 0 and not half.weights.any()

@@ -42,6 +42,8 @@ def expand_to_months(df: DataFrame, start: str, end: str, out: str = "report_dat
     A reversed range gives no rows; a null start or end gives one row with a
     null month.
     """
-    months = F.when(F.col(start).isNull() | F.col(end).isNull(),
-                    F.array(F.lit(None).cast("date"))).otherwise(month_ends_between(F.col(start), F.col(end)))
-    return df.withColumn(out, F.explode(months))
+    first, last = F.trunc(start, "MM"), F.trunc(end, "MM")
+    months = (F.when(first.isNull() | last.isNull(), F.array(F.lit(None).cast("date")))
+              .when(last >= first, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+              .otherwise(F.array().cast("array<date>")))
+    return df.withColumn(out, F.explode(months)).withColumn(out, F.last_day(out))

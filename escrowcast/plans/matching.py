@@ -45,6 +45,10 @@ OBJECT_KEYS_BROADCAST_ROWS = 5_000_000
 # Pass number for (object key kind, account key kind).
 PASS_OF_KINDS = {("plain", "plain"): 1, ("prefix", "prefix"): 2, ("prefix", "plain"): 3, ("plain", "prefix"): 4}
 
+# Each account's values come once for every month.  A dictionary with room for them all
+# stores them once, which makes the panel quicker to write and to read.
+PANEL_OPTIONS = {"parquet.dictionary.page.size": str(8 * 2**20)}
+
 OUTCOMES = ["pass_1", "pass_2", "pass_3", "pass_4", "unmatched"]
 
 
@@ -322,7 +326,7 @@ def account_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     base, accounts = _inputs(spark, data_dir)
     matched = resolve_matches(base, accounts)
     panel = account_months(account_terms(matched, permit_key_totals(base)))
-    return result_table(spark, data_dir, "account_monthly_panel").write_and_read(panel)
+    return result_table(spark, data_dir, "account_monthly_panel").write_and_read(panel, options=PANEL_OPTIONS)
 
 
 def monthly_contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,14 +80,16 @@ class VersionedTable:
         """A path for a new version, which readers do not see before it is published."""
         return f"{self.root}/v={tag + '-' if tag else ''}{_new_version()}"
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+    def write(self, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None,
+              options: dict[str, str] | None = None) -> str:
         """Write df as a new version, then publish it; returns its path.
 
         ``tag`` prefixes the version id (versions sort by it), e.g. a stream's
         batch id, so that ``has_tag`` can tell whether that write was published.
+        ``options`` are passed to Spark's writer.
         """
         path = self.new_path(tag)
-        w = df.write.mode("errorifexists")
+        w = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
@@ -105,8 +107,9 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def write_and_read(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.write(df, partition_by))
+    def write_and_read(self, df: DataFrame, partition_by: list[str] | None = None,
+                       options: dict[str, str] | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.write(df, partition_by, options=options))
 
 
 def result_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:

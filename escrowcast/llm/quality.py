@@ -134,9 +134,10 @@ def fit_on(docs: DataFrame, labels: DataFrame, group_size: int = 200, penalty: f
     def scores(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(_matrix(batch.column(0).to_pylist()) @ weights)], ["score"])
-    threshold = known.select("x").mapInArrow(scores, "score double").agg(
-        F.percentile_approx("score", n_bad / (n_good + n_bad), 100_000)).first()[0]
-    return PreferenceModel(weights, float(threshold))
+    scored = known.select("x").mapInArrow(scores, "score double")
+    below = scored.agg(F.percentile_approx("score", n_bad / (n_good + n_bad), 100_000)).first()[0]
+    above = scored.where(F.col("score") > below).agg(F.min("score")).first()[0]
+    return PreferenceModel(weights, below if above is None else (below + above) / 2)
 
 
 def score(docs: DataFrame, model: PreferenceModel) -> DataFrame:

@@ -37,6 +37,7 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _ENDS.encode(),
 PHRASE_WORDS = 4
 HASH_BITS = 1 << 26  # size of the broadcast set of frequent hashes, whatever the corpus
 CHUNK_WORDS = 1 << 20  # words that a task counts at a time
+HELD_HASHES = 1 << 21  # hashes that a task gathers before it sends them
 _STRIPES = "lang string, size int, prefix string, next array<string>, n array<long>"
 
 
@@ -97,12 +98,12 @@ class _Phrases:
         self.word, self.lang = words.hashes()
 
     def hashes(self, size: int, places: int) -> np.ndarray:
-        """Hashes of the phrases of ``size`` words at the first ``places`` places, in 40 bits to keep counts short."""
+        """Hashes of the phrases of ``size`` words at the first ``places`` places, in 42 bits: ten name a group, the rest fits an int."""
         mixed = self.lang[self.langs[:places]]
         for i in range(size):
             mixed = (mixed ^ self.word[self.ids[i:i + places]]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
-        return mixed >> np.uint64(24)
+        return mixed >> np.uint64(22)
 
     def stand(self, size: int) -> np.ndarray:
         """True where ``size`` words stand in one piece."""
@@ -142,11 +143,36 @@ def _chunks(batches, size: int):
         yield words, len(words.arrays()[0]) - PHRASE_WORDS + 1
 
 
+def _packed(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Each hash once with its whole count, in one row per group of hashes.
+
+    A hash takes four bytes this way, and equal counts side by side compress to almost nothing.
+    """
+    order = np.argsort(hashes)
+    hashes, n = hashes[order], n[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    hashes, n = hashes[first], np.add.reduceat(n, first)
+    order = np.lexsort((n, hashes >> np.uint64(32)))
+    hashes, n = hashes[order], n[order]
+    groups, starts = np.unique(hashes >> np.uint64(32), return_index=True)
+    offsets = pa.array(np.append(starts, len(n)), pa.int32())
+    low = pa.array(hashes.astype(np.uint32).view(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(groups.astype(np.int32)), pa.ListArray.from_arrays(offsets, low),
+         pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))], ["part", "hash", "n"])
+
+
 def _hash_counts(batches, chunk_words: int, size: int, frequent: np.ndarray):
+    held, n_held = [], 0
     for words, counted in _chunks(batches, chunk_words):
         phrases = _Phrases(words, counted, frequent)
-        hashes, n = np.unique(phrases.hashes(size, counted)[phrases.promising(size)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+        held.append(np.unique(phrases.hashes(size, counted)[phrases.promising(size)], return_counts=True))
+        n_held += len(held[-1][0])
+        if n_held >= HELD_HASHES:
+            yield _packed(*map(np.concatenate, zip(*held)))
+            held, n_held = [], 0
+    if n_held:
+        yield _packed(*map(np.concatenate, zip(*held)))
 
 
 def _stripe_batch(size: int, langs: pa.Array, prefixes: pa.Array, starts: np.ndarray, words: pa.Array,
@@ -189,9 +215,11 @@ def _frequent_hashes(texts: DataFrame, min_count: int, chunk_words: int) -> np.n
     for size in range(1, PHRASE_WORDS):
         known = texts.sparkSession.sparkContext.broadcast(found)
         hashes = texts.mapInArrow(lambda batches: _hash_counts(batches, chunk_words, size, known.value),
-                                  "hash long, n long")
-        counts = hashes.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        bit = F.col("hash").bitwiseAND(HASH_BITS - 1)
+                                  "part int, hash array<int>, n array<long>")
+        # The groups are dealt out packed; all counts of a hash then lie in one partition.
+        counts = (hashes.repartition("part").select("part", F.inline(F.arrays_zip("hash", "n")))
+                  .groupBy("part", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+        bit = F.col("hash").cast("long").bitwiseAND(HASH_BITS - 1)
         rows = (counts.select(F.shiftright(bit, 6).alias("at"), bit.bitwiseAND(63).alias("bit"))
                 .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, int(bit))")).alias("bits")).toPandas())
         found = found.copy()

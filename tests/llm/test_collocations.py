@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -66,6 +68,16 @@ def test_phrases_of_made_up_texts(spark):
         assert _rows(collocations.find_collocations(docs, top=25, min_count=6, chunk_words=size)) == sorted(want)
 
 
+def test_a_task_sends_each_hash_once():
+    """However many chunks a task reads, and with its whole count."""
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 40, "text": ["new york city is a city"] * 40})
+    nothing = np.zeros(collocations.HASH_BITS // 64, np.uint64)
+    sent = pa.Table.from_batches(collocations._hash_counts([texts], 50, 1, nothing))
+    hashes = [(part, low) for part, group in zip(sent["part"].to_pylist(), sent["hash"].to_pylist()) for low in group]
+    assert len(hashes) == len(set(hashes)) == 5
+    assert sorted(n for group in sent["n"].to_pylist() for n in group) == [40, 40, 40, 40, 80]
+
+
 def test_no_rows_give_no_phrases(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
